@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.evaluation import Forecaster
 from orderlens.operators.features import FEATURE_COLS, TARGET_COL
+from orderlens.runtime import shared_root
 
 VECTOR = "_features"
 LABEL = "_label"
@@ -57,9 +58,18 @@ def assemble(df: DataFrame, features: Sequence[str] = FEATURE_COLS) -> DataFrame
     return out.drop(*[f"_x{i}" for i in range(len(features))])
 
 
+ROWS_PER_PARTITION = 50_000
+
+
 def _training_set(train: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The assembled training rows, cached in one partition per 50,000 rows.
+
+    Tree learners run one Spark job per level and stage, so on a training set
+    of one row per day the task count, not the data, sets the cost.
+    """
     data = assemble(train, features).select(VECTOR, LABEL)
-    return data.coalesce(4).cache()
+    parts = max(1, -(-train.count() // ROWS_PER_PARTITION))
+    return data.repartition(parts).cache() if parts > 1 else data.coalesce(1).cache()
 
 
 def _predict(model, test: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -106,7 +116,7 @@ def boosting_estimator(**overrides) -> GBTRegressor:
         stepSize=rate / 2.0,
         maxMemoryInMB=1024,
         cacheNodeIds=True,
-        checkpointInterval=-1,
+        checkpointInterval=10,
         **params,
     )
 
@@ -120,6 +130,10 @@ def fit_forest(train: DataFrame, features: Sequence[str] = FEATURE_COLS, **overr
 
 
 def fit_boosting(train: DataFrame, features: Sequence[str] = FEATURE_COLS, **overrides):
+    """Fit the boosted ensemble; every 10 stages the running predictions are
+    checkpointed to the shared folder, which keeps the lineage of a 300-stage
+    fit short enough to serialise and to recompute after an executor loss."""
+    shared_root(train.sparkSession)
     data = _training_set(train, features)
     try:
         return boosting_estimator(**overrides).fit(data)

@@ -16,7 +16,9 @@ from orderlens.functions.calendar import DEFAULT_HOLIDAY_YEARS, day_name, holida
 from orderlens.operators.facts import order_grain_share
 from orderlens.operators.stats import exact_quantiles, histogram
 
-REVENUE = F.sum("payment_value")
+
+def _revenue():
+    return F.sum("payment_value")
 
 
 def master_overview(master: DataFrame) -> DataFrame:
@@ -93,27 +95,27 @@ def monthly_revenue(master: DataFrame) -> DataFrame:
     """Revenue per calendar month with rows (month = first day); empty months are absent."""
     return (
         master.groupBy(month_start("date").alias("month"))
-        .agg(REVENUE.alias("_rev"))
+        .agg(_revenue().alias("_rev"))
         .select("month", F.col("_rev").cast("double").alias("revenue"))
     )
 
 
 def peak_month(master: DataFrame) -> DataFrame:
     """The month with the highest revenue, the earliest on a tie."""
-    monthly = master.groupBy(month_start("date").alias("month")).agg(REVENUE.alias("_rev"))
+    monthly = master.groupBy(month_start("date").alias("month")).agg(_revenue().alias("_rev"))
     return monthly.orderBy(F.desc("_rev"), "month").limit(1).select("month", F.col("_rev").cast("double").alias("revenue"))
 
 
 def weekday_revenue(master: DataFrame) -> DataFrame:
     """Revenue per weekday (Monday 0) with its Mon..Sun label."""
-    return master.groupBy("dayofweek").agg(REVENUE.alias("_rev")).select(
+    return master.groupBy("dayofweek").agg(_revenue().alias("_rev")).select(
         "dayofweek", day_name("dayofweek").alias("day_name"), F.col("_rev").cast("double").alias("revenue")
     )
 
 
 def weekday_hour_revenue(master: DataFrame) -> DataFrame:
     """Revenue per (weekday, hour) cell with rows, also in millions; empty cells are absent."""
-    return master.groupBy("dayofweek", "hour").agg(REVENUE.alias("_rev")).select(
+    return master.groupBy("dayofweek", "hour").agg(_revenue().alias("_rev")).select(
         "dayofweek",
         "hour",
         F.col("_rev").cast("double").alias("revenue"),
@@ -135,7 +137,7 @@ def _ranked(df: DataFrame, order, n: int | None = None) -> DataFrame:
 
 def top_categories(master: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` categories (exact text) with the most revenue; rank 1 highest, ties by name."""
-    per_cat = master.where(F.col("category_en").isNotNull()).groupBy("category_en").agg(REVENUE.alias("_rev"))
+    per_cat = master.where(F.col("category_en").isNotNull()).groupBy("category_en").agg(_revenue().alias("_rev"))
     top = _ranked(per_cat, [F.desc("_rev"), F.asc("category_en")], n)
     return top.select("rank", "category_en", F.col("_rev").cast("double").alias("revenue"))
 
@@ -151,7 +153,7 @@ def top_categories_order_grain(master: DataFrame, n: int = 15) -> DataFrame:
 def category_monthly_revenue(master: DataFrame) -> DataFrame:
     """Revenue, item rows and distinct orders per (month, category); NULL category is its own group."""
     return master.groupBy(month_start("date").alias("month"), "category_en").agg(
-        REVENUE.cast("double").alias("revenue"),
+        _revenue().cast("double").alias("revenue"),
         F.count(F.lit(1)).alias("items"),
         F.countDistinct("order_id").alias("orders"),
     )
