@@ -23,6 +23,11 @@ def query_names() -> list[str]:
     )
 
 
+def prelude() -> str:
+    """The shared common table expressions; append one SELECT to make a statement."""
+    return _read("prelude")
+
+
 def reference_sql(name: str) -> str:
     """The complete DuckDB statement for query ``name``."""
     return _read("prelude") + "\n" + _read(name)
