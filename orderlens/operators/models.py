@@ -115,7 +115,7 @@ def boosting_estimator(**overrides) -> GBTRegressor:
         lossType="squared",
         stepSize=rate / 2.0,
         maxMemoryInMB=1024,
-        cacheNodeIds=True,
+        cacheNodeIds=False,
         checkpointInterval=10,
         **params,
     )

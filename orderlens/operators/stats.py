@@ -139,11 +139,31 @@ def correlations_with(df: DataFrame, target: str, features: Sequence[str]) -> Da
 
 
 def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Lower triangle of the Pearson matrix: (row_col, col_col, r) with col_col before row_col."""
-    pairs = [(columns[i], columns[j]) for i in range(len(columns)) for j in range(i)]
-    row = df.agg(*[pearson(a, b).alias(f"_{i}") for i, (a, b) in enumerate(pairs)])
-    stacked = ", ".join(f"'{a}', '{b}', `_{i}`" for i, (a, b) in enumerate(pairs))
-    return row.selectExpr(f"stack({len(pairs)}, {stacked}) as (row_col, col_col, r)")
+    """Lower triangle of the Pearson matrix: (row_col, col_col, r) with col_col before row_col.
+
+    Rows with a NULL in any of ``columns`` are skipped. The matrix comes from
+    MLlib's distributed covariance (one pass, partial sums merged in a tree),
+    so the work grows with the rows and the k x k result is small; a constant
+    column gives NULL.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    cols = list(columns)
+    clean = df.select(*[F.col(c).cast("double").alias(f"_c{i}") for i, c in enumerate(cols)]).dropna()
+    vec = VectorAssembler(inputCols=[f"_c{i}" for i in range(len(cols))], outputCol="_v").transform(clean).select("_v")
+    spark = df.sparkSession
+    schema = "row_col string, col_col string, r double"
+    if clean.limit(2).count() < 2:
+        rows = [(cols[i], cols[j], None) for i in range(len(cols)) for j in range(i)]
+        return spark.createDataFrame(rows, schema)
+    matrix = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+    rows = []
+    for i in range(len(cols)):
+        for j in range(i):
+            v = float(matrix[i][j])
+            rows.append((cols[i], cols[j], None if math.isnan(v) else v))
+    return spark.createDataFrame(rows, schema)
 
 
 def autocorrelation(daily: DataFrame, max_lag: int = 60) -> DataFrame:
