@@ -67,3 +67,8 @@ def cohort_retention(spark: SparkSession, source_dir: str, out: str | None = Non
     """Cohort sizes and retention by month offset, written as a long table."""
     path = out or output_dir(spark, "cohort_retention")
     return write_table(customers.cohort_retention(customers.cohort_counts(master(spark, source_dir))), path)
+
+
+def cohort_retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pivoted retention view: one row per cohort month, one column per observed offset."""
+    return customers.retention_matrix(customers.cohort_retention(customers.cohort_counts(master(spark, source_dir))))

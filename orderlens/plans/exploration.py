@@ -73,6 +73,11 @@ def weekday_hour_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.weekday_hour_revenue(master(spark, source_dir))
 
 
+def weekday_hour_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 7 x 24 weekday-by-hour revenue view in millions; cells without sales are NULL."""
+    return reports.weekday_hour_pivot(reports.weekday_hour_revenue(master(spark, source_dir)))
+
+
 def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_categories(master(spark, source_dir))
 

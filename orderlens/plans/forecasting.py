@@ -56,6 +56,11 @@ def holdout_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     return evaluation.holdout_predictions(features(spark, source_dir), models.forest_forecaster(), HOLDOUT_DAYS)
 
 
+def forest_holdout_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors of the forest on the last 90 feature days after training on the earlier days."""
+    return evaluation.holdout_metrics(features(spark, source_dir), HOLDOUT_DAYS, models.forest_forecaster())
+
+
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 15 most important inputs of the forest fitted on every feature day."""
     fm = features(spark, source_dir)
