@@ -136,14 +136,16 @@ def build_master(tables: Mapping[str, DataFrame], hot_support: float = 0.01) ->
     paid = order_payment_totals(tables["order_payments"])
     buyers = tables["customers"].select("customer_id", "customer_state", "customer_city")
 
-    order_level = delivered.join(paid, "order_id", "inner")
+    # Buyers first: the payment join and the item join then share one
+    # partitioning on order_id, so the order rows are shuffled once for both.
     order_level = salted_join(
-        order_level,
+        delivered,
         buyers,
         "customer_id",
         spread_by=["order_id"],
         hot=hot_keys(tables["purchase_orders"], "customer_id", hot_support),
     )
+    order_level = order_level.join(paid, "order_id", "inner")
 
     items = drop_repeats(
         tables["order_items"].select("order_id", "order_item_id", "product_id", "price", "freight_value"),
