@@ -62,7 +62,7 @@ def quartile_edges(rfm: DataFrame, approx_accuracy: int | None = None) -> dict[s
             F.percentile_approx("monetary", list(QUARTILES), approx_accuracy).alias("m"),
         ).first()
         return {"recency": list(row["r"] or [None] * 3), "monetary": list(row["m"] or [None] * 3)}
-    return {c: exact_quantiles(rfm, c, QUARTILES)[1] for c in ("recency", "monetary")}
+    return {c: exact_quantiles(rfm, c, QUARTILES, spread_by=["customer_id"])[1] for c in ("recency", "monetary")}
 
 
 def rfm_scores(rfm: DataFrame, approx_accuracy: int | None = None) -> DataFrame:

@@ -64,7 +64,8 @@ def missing_profile(df: DataFrame) -> DataFrame:
 
 def payment_describe(master: DataFrame, col: str = "payment_value") -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max of ``col``."""
-    n, (p25, p50, p75) = exact_quantiles(master, col, [0.25, 0.5, 0.75])
+    keys = [c for c in ("order_id", "order_item_id") if c in master.columns]
+    n, (p25, p50, p75) = exact_quantiles(master, col, [0.25, 0.5, 0.75], spread_by=keys)
     x = F.col(col)
     return master.agg(
         F.count(x).alias("n"),

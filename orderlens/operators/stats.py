@@ -53,15 +53,23 @@ def global_rank(df: DataFrame, order_cols: Sequence[str], rank_col: str = "rank"
     )
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> tuple[int, list[float | None]]:
+def exact_quantiles(
+    df: DataFrame, col: str, probs: Sequence[float], spread_by: Sequence[str] = ()
+) -> tuple[int, list[float | None]]:
     """Count of non-null ``col`` and its quantiles at ``probs``, linearly interpolated.
 
     Position ``q * (n - 1)`` counts from 0 over the sorted values; the result
     lies between the two values around it. Returns (n, quantiles); quantiles are
-    None when n is 0.
+    None when n is 0. ``spread_by`` names columns that identify a row; their
+    hash orders equal values, so a value shared by many rows is split across
+    range partitions instead of landing in one sort task. It never changes the
+    result, only the balance.
     """
-    x = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-    ranked = global_rank(x, ["x"], "_r")
+    tie = F.xxhash64(*[F.col(c) for c in spread_by]) if spread_by else F.lit(0)
+    x = df.select(F.col(col).cast("double").alias("x"), tie.alias("_tie")).where(
+        F.col("x").isNotNull() & ~F.isnan("x")
+    )
+    ranked = global_rank(x, ["x", "_tie"], "_r")
     n = ranked.count()
     if n == 0:
         return 0, [None for _ in probs]
