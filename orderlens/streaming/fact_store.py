@@ -1,38 +1,45 @@
 """An incrementally maintained fact table with revenue roll-ups.
 
-Layout under ``root``:
-
-- ``raw/<table>/batch=<id>``: every batch of raw rows as received;
-- ``fact/fact_month=<first day>``: the fact table, one partition per purchase month;
-- ``rollups/<name>/fact_month=<first day>``: per-month partial roll-ups (daily,
+Layout under ``root`` (all partitioned by purchase month, ``fact_month``):
+
+- ``raw/purchase_orders/batch=<id>/fact_month=<m>``: orders as received;
+- ``raw/order_items/...`` and ``raw/order_payments/...``: items and payments as
+  received, filed under the purchase month of their order;
+- ``pending/<table>/batch=<id>``: the items or payments whose order has not
+  arrived yet, as a snapshot after each batch;
+- ``raw/<dimension>/batch=<id>``: product, customer and translation rows;
+- ``fact/fact_month=<m>``: the fact table;
+- ``rollups/<name>/fact_month=<m>``: per-month partial roll-ups (daily,
   monthly and weekday-by-hour revenue with row counts).
 
-``merge_batch`` first writes the batch's raw rows under its batch id, then finds
-the purchase months whose fact rows the batch can change (orders in the batch,
-orders of its items and payments, orders of its customers and products), and
-recomputes exactly those months from all raw rows seen so far, replacing them
-with dynamic partition overwrite; their roll-up partitions are rebuilt from the
-new fact rows. Every step is a deterministic function of the raw rows with
-batch id at most the current one, so replaying a batch after a stop, or
-applying the same batch twice, leaves the same tables. Rows arriving late only
-touch their own month.
-
-Readers get the whole roll-up by summing the per-month partials, which hold
-at most one row per day, month or weekday-hour cell of each month.
+``merge_batch`` writes the batch's raw rows under its batch id, files each
+incoming or pending item and payment under its order's month (or keeps it
+pending), and collects the months the batch can change: months of its orders,
+of the items and payments it filed, and of orders reached through changed
+customers or products. Only those months are recomputed, from the raw rows of
+those months (partition pruning keeps the reads to them), and replaced with
+dynamic partition overwrite; their roll-up partitions are rebuilt from the new
+fact rows. Every step is a deterministic function of the raw rows of batches
+up to the current one, so replaying a batch after a stop, or applying the same
+batch twice, leaves the same tables. Rows arriving late only touch their month.
+
+Readers get a whole roll-up by summing the per-month partials, which hold at
+most one row per day, month or weekday-hour cell of each month.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from orderlens.functions.calendar import month_start
 from orderlens.operators.facts import DELIVERED, MASTER_COLUMNS, build_master
 from orderlens.operators.series import fill_days
-from orderlens.sources.tables import TABLE_NAMES, TABLE_SCHEMAS, conform
+from orderlens.runtime import cut_lineage
+from orderlens.sources.tables import TABLE_SCHEMAS, conform
 
 PART = "fact_month"
 DIMENSIONS = ("products", "customers", "category_translation")
@@ -51,10 +58,18 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def raw_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """All raw rows received for ``table`` so far, exact repeats across batches removed."""
+def _empty(spark: SparkSession, table: str) -> DataFrame:
+    return spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in TABLE_SCHEMAS[table]))
+
+
+def _raw(spark: SparkSession, root: str, table: str, months: list | None = None) -> DataFrame | None:
+    """Raw rows of ``table`` received so far (optionally of ``months`` only), repeats removed."""
     df = _read_parquet(spark, f"{root}/raw/{table}")
-    return None if df is None else conform(df.drop("batch"), table).distinct()
+    if df is None:
+        return None
+    if months is not None and PART in df.columns:
+        df = df.where(F.col(PART).isin(months))
+    return conform(df.drop("batch", PART), table).distinct()
 
 
 def fact_table(spark: SparkSession, root: str) -> DataFrame:
@@ -69,43 +84,36 @@ def _write_months(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path)
 
 
-def _affected_months(spark: SparkSession, raw: Mapping[str, DataFrame], batch: Mapping[str, DataFrame]) -> list:
-    orders = raw["purchase_orders"].select("order_id", "customer_id", month_start(F.to_date("order_purchase_timestamp")).alias("m"))
-    touched = []
-    for t in ("purchase_orders", "order_items", "order_payments"):
-        if t in batch:
-            touched.append(batch[t].select("order_id"))
-    if "customers" in batch:
-        touched.append(orders.join(batch["customers"].select("customer_id"), "customer_id", "left_semi").select("order_id"))
-    product_keys = []
-    if "products" in batch:
-        product_keys.append(batch["products"].select("product_id"))
-    if "category_translation" in batch and raw.get("products") is not None:
-        names = batch["category_translation"].select("product_category_name")
-        product_keys.append(raw["products"].join(names, "product_category_name", "left_semi").select("product_id"))
-    if product_keys and raw.get("order_items") is not None:
-        keys = product_keys[0]
-        for k in product_keys[1:]:
-            keys = keys.unionByName(k)
-        touched.append(raw["order_items"].join(keys, "product_id", "left_semi").select("order_id"))
-    if not touched:
-        return []
-    ids = touched[0]
-    for t in touched[1:]:
-        ids = ids.unionByName(t)
-    months = orders.join(ids.distinct(), "order_id", "left_semi").select("m").distinct()
-    return sorted(r[0] for r in months.collect() if r[0] is not None)
+def _months(df: DataFrame) -> set:
+    return {r[0] for r in df.select(PART).distinct().collect() if r[0] is not None}
 
 
-def rollup_partials(fact: DataFrame) -> dict[str, DataFrame]:
-    """Per-month partial sums and row counts of the revenue roll-ups."""
-    rev = F.sum("payment_value").alias("revenue")
-    rows = F.count(F.lit(1)).alias("rows")
-    return {
-        "daily": fact.groupBy(PART, "date").agg(rev, rows),
-        "monthly": fact.groupBy(PART, month_start("date").alias("month")).agg(rev, rows),
-        "weekday_hour": fact.groupBy(PART, "dayofweek", "hour").agg(rev, rows),
-    }
+def _latest_pending(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame | None:
+    """The pending snapshot written by the latest batch before ``batch_id``."""
+    df = _read_parquet(spark, f"{root}/pending/{table}")
+    if df is None:
+        return None
+    prev = df.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+    if prev is None:
+        return None
+    return conform(df.where(F.col("batch") == prev).drop("batch"), table)
+
+
+def _file_linked(spark: SparkSession, root: str, batch_id: int, table: str, incoming: DataFrame | None, index: DataFrame) -> set:
+    """File incoming and pending rows of ``table`` under their order's month; keep the rest pending.
+
+    Returns the months that received rows.
+    """
+    pending = _latest_pending(spark, root, table, batch_id)
+    parts = [d for d in (incoming, pending) if d is not None]
+    if not parts:
+        return set()
+    candidates = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    linked = cut_lineage(candidates.distinct().join(index, "order_id", "left"))
+    filed = linked.where(F.col(PART).isNotNull())
+    filed.write.mode("overwrite").partitionBy(PART).parquet(f"{root}/raw/{table}/batch={batch_id}")
+    linked.where(F.col(PART).isNull()).drop(PART).write.mode("overwrite").parquet(f"{root}/pending/{table}/batch={batch_id}")
+    return _months(filed)
 
 
 def merge_batch(
@@ -122,24 +130,55 @@ def merge_batch(
     fixed dimension tables of a stream.
     """
     static = dict(static or {})
-    for table, df in batch.items():
-        conform(df, table).write.mode("overwrite").parquet(f"{root}/raw/{table}/batch={batch_id}")
-    raw: dict[str, DataFrame] = {}
-    for table in TABLE_NAMES:
-        found = raw_table(spark, root, table)
+    batch = {t: conform(df, t) for t, df in batch.items()}
+    affected: set = set()
+
+    if "purchase_orders" in batch:
+        dated = batch["purchase_orders"].withColumn(PART, month_start(F.to_date("order_purchase_timestamp")))
+        dated.write.mode("overwrite").partitionBy(PART).parquet(f"{root}/raw/purchase_orders/batch={batch_id}")
+        affected |= _months(dated)
+    for table in DIMENSIONS:
+        if table in batch:
+            batch[table].write.mode("overwrite").parquet(f"{root}/raw/{table}/batch={batch_id}")
+
+    orders_raw = _read_parquet(spark, f"{root}/raw/purchase_orders")
+    if orders_raw is not None:
+        index = orders_raw.select("order_id", PART).where(F.col("order_id").isNotNull()).distinct()
+    else:
+        index = spark.createDataFrame([], f"order_id string, {PART} date")
+    for table in ("order_items", "order_payments"):
+        affected |= _file_linked(spark, root, batch_id, table, batch.get(table), index)
+
+    dims = {}
+    for table in DIMENSIONS:
+        found = _raw(spark, root, table)
         if table in static:
             base = conform(static[table], table)
             found = base if found is None else base.unionByName(found).distinct()
-        if found is None:
-            found = spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in TABLE_SCHEMAS[table]))
-        raw[table] = found
-    batch_c = {t: conform(df, t) for t, df in batch.items()}
-    months = _affected_months(spark, raw, batch_c)
+        dims[table] = found if found is not None else _empty(spark, table)
+
+    if "customers" in batch and orders_raw is not None:
+        reached = orders_raw.join(batch["customers"].select("customer_id"), "customer_id", "left_semi")
+        affected |= _months(reached)
+    product_keys = []
+    if "products" in batch:
+        product_keys.append(batch["products"].select("product_id"))
+    if "category_translation" in batch:
+        names = batch["category_translation"].select("product_category_name")
+        product_keys.append(dims["products"].join(names, "product_category_name", "left_semi").select("product_id"))
+    items_raw = _read_parquet(spark, f"{root}/raw/order_items")
+    if product_keys and items_raw is not None:
+        keys = product_keys[0] if len(product_keys) == 1 else product_keys[0].unionByName(product_keys[1])
+        affected |= _months(items_raw.join(keys, "product_id", "left_semi"))
+
+    months = sorted(affected)
     if not months:
         return []
-    month_filter = month_start(F.to_date("order_purchase_timestamp")).isin(months)
-    scoped = dict(raw)
-    scoped["purchase_orders"] = raw["purchase_orders"].where(month_filter & (F.col("order_status") == DELIVERED))
+    scoped = dict(dims)
+    for table in ("purchase_orders", "order_items", "order_payments"):
+        found = _raw(spark, root, table, months)
+        scoped[table] = found if found is not None else _empty(spark, table)
+    scoped["purchase_orders"] = scoped["purchase_orders"].where(F.col("order_status") == DELIVERED)
     fresh = build_master(scoped).withColumn(PART, month_start("date"))
     _write_months(fresh, f"{root}/fact")
     written = spark.read.parquet(f"{root}/fact").where(F.col(PART).isin(months))
@@ -148,6 +187,17 @@ def merge_batch(
     return months
 
 
+def rollup_partials(fact: DataFrame) -> dict[str, DataFrame]:
+    """Per-month partial sums and row counts of the revenue roll-ups."""
+    rev = F.sum("payment_value").alias("revenue")
+    rows = F.count(F.lit(1)).alias("rows")
+    return {
+        "daily": fact.groupBy(PART, "date").agg(rev, rows),
+        "monthly": fact.groupBy(PART, month_start("date").alias("month")).agg(rev, rows),
+        "weekday_hour": fact.groupBy(PART, "dayofweek", "hour").agg(rev, rows),
+    }
+
+
 def rollup(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The whole roll-up ``name``: its keys, revenue (double) and rows, over all months."""
     keys = ROLLUP_KEYS[name]
