@@ -26,13 +26,21 @@ RFM_COLUMNS = ("customer_id", "recency", "frequency", "monetary", "R_score", "F_
 
 def rfm_base(master: DataFrame) -> DataFrame:
     """recency (days from the last purchase day to the day after the overall last day),
-    frequency (distinct orders) and monetary (item-grain payment sum) per customer."""
-    latest = master.agg(F.max("date")).first()[0]
-    per_customer = master.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.max("date").alias("_last"),
-        F.countDistinct("order_id").alias("frequency"),
-        F.sum("payment_value").alias("_money"),
+    frequency (distinct orders) and monetary (item-grain payment sum) per customer.
+
+    The per-customer table is checkpointed: the overall last day is read from it
+    (one row per customer instead of one per item), and scores reuse it.
+    """
+    per_customer = cut_lineage(
+        master.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.max("date").alias("_last"),
+            F.countDistinct("order_id").alias("frequency"),
+            F.sum("payment_value").alias("_money"),
+        )
     )
+    latest = per_customer.agg(F.max("_last")).first()[0]
     snapshot = F.date_add(F.lit(latest), 1) if latest is not None else F.lit(None).cast("date")
     return per_customer.select(
         "customer_id",
@@ -103,12 +111,8 @@ def segment_expr(r: str = "R_score", f: str = "F_score", m: str = "M_score"):
 
 
 def rfm_segments(master: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
-    """RFM measures, scores and segment of every customer of the fact table.
-
-    The per-customer table feeds the quartile edges, the frequency rank and the
-    final join, so it is checkpointed once.
-    """
-    scores = rfm_scores(cut_lineage(rfm_base(master)), approx_accuracy)
+    """RFM measures, scores and segment of every customer of the fact table."""
+    scores = rfm_scores(rfm_base(master), approx_accuracy)
     return scores.select(*RFM_COLUMNS, segment_expr().alias("segment"))
 
 

@@ -21,7 +21,7 @@ def frequency_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.rfm_scores(cut_lineage(customers.rfm_base(master(spark, source_dir))))
+    return customers.rfm_scores(customers.rfm_base(master(spark, source_dir)))
 
 
 def rfm_segments(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
