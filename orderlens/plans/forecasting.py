@@ -7,6 +7,8 @@ reads it. Folds are independent, so their fits run as concurrent Spark jobs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,11 +90,18 @@ def model_comparison_of(fm: DataFrame, fold_metrics: dict[str, DataFrame]) -> Da
 
 
 def _fold_metrics(fm: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "ridge": evaluation.cv_metrics(fm, models.ridge_forecaster(), FOLDS, FOLD_PARALLELISM),
-        "random_forest": evaluation.cv_metrics(fm, models.forest_forecaster(), FOLDS, FOLD_PARALLELISM),
-        "gradient_boosting": evaluation.cv_metrics(fm, models.boosting_forecaster(), FOLDS, FOLD_PARALLELISM),
+    """Fold metrics of the three regressors; the three backtests are submitted
+    together, so the short ridge and forest fits overlap the long boosting run."""
+    forecasters = {
+        "ridge": models.ridge_forecaster(),
+        "random_forest": models.forest_forecaster(),
+        "gradient_boosting": models.boosting_forecaster(),
     }
+    with ThreadPoolExecutor(max_workers=len(forecasters)) as pool:
+        futures = {
+            name: pool.submit(evaluation.cv_metrics, fm, f, FOLDS, FOLD_PARALLELISM) for name, f in forecasters.items()
+        }
+        return {name: fut.result() for name, fut in futures.items()}
 
 
 def model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
