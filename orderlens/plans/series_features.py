@@ -10,6 +10,7 @@ from orderlens.operators import customers, features, reports, series, stats
 from orderlens.operators.features import FEATURE_COLS, TARGET_COL
 from orderlens.functions.metrics import pearson
 from orderlens.plans.common import daily, master, write_table
+from orderlens.plans.common import features as checkpointed_features
 from orderlens.runtime import cut_lineage, output_dir
 
 
@@ -99,8 +100,8 @@ def target_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    fm = features.feature_matrix(daily(spark, source_dir))
-    return stats.correlation_pairs(fm, [*FEATURE_COLS, TARGET_COL])
+    """Lower triangle of the Pearson matrix of the 19 model features and revenue."""
+    return stats.correlation_pairs(checkpointed_features(spark, source_dir), [*FEATURE_COLS, TARGET_COL])
 
 
 def month_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
