@@ -34,12 +34,12 @@ def features(spark: SparkSession, source_dir: str) -> DataFrame:
     return cut_lineage(feature_matrix(daily(spark, source_dir)))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 
-    Overwrite makes a rerun replace the output, and the file committer
-    publishes files only when the job commits, so a stopped run leaves no
-    partial table behind a success marker.
+    Jobs write into a fresh run folder (``runtime.output_dir``), so the path
+    never holds an earlier table; the file committer publishes files only when
+    the job commits, so a stopped run leaves no table behind a success marker.
     """
     writer = df.write.mode(mode)
     if partition_by:

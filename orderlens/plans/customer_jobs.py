@@ -26,7 +26,7 @@ def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rfm_segments(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Score and segment every customer and write the table."""
-    path = out or output_dir(spark, "rfm_segments")
+    path = output_dir(spark, "rfm_segments", out)
     return write_table(customers.rfm_segments(master(spark, source_dir)), path)
 
 
@@ -65,7 +65,7 @@ def approx_cohort_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Cohort sizes and retention by month offset, written as a long table."""
-    path = out or output_dir(spark, "cohort_retention")
+    path = output_dir(spark, "cohort_retention", out)
     return write_table(customers.cohort_retention(customers.cohort_counts(master(spark, source_dir))), path)
 
 

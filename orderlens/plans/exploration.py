@@ -16,7 +16,7 @@ from orderlens.runtime import output_dir
 
 def master_table(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Build the item-level fact table from the raw tables and write it."""
-    path = out or output_dir(spark, "master_table")
+    path = output_dir(spark, "master_table", out)
     return write_table(master(spark, source_dir), path)
 
 
@@ -111,7 +111,7 @@ def exploration_report(spark: SparkSession, source_dir: str, out: str | None = N
     payment histograms, each under ``out/<name>``. Returns the overview row,
     which is also written.
     """
-    root = out or output_dir(spark, "exploration_report")
+    root = output_dir(spark, "exploration_report", out)
     fact = write_table(master(spark, source_dir), f"{root}/master_table")
     outputs = {
         "missing_profile": reports.missing_profile(fact),

@@ -117,7 +117,7 @@ def forecast_backtest(spark: SparkSession, source_dir: str, out: str | None = No
     for the last 90 days, its feature importances and in-sample residuals under
     ``out/<name>``, and returns the model comparison, which is also written.
     """
-    root = out or output_dir(spark, "forecast_backtest")
+    root = output_dir(spark, "forecast_backtest", out)
     fm = features(spark, source_dir)
     fold_metrics = {name: write_table(m, f"{root}/cv_metrics_{name}") for name, m in _fold_metrics(fm).items()}
     write_table(evaluation.cv_metrics(fm, evaluation.lag7_forecaster, FOLDS), f"{root}/cv_metrics_baseline_lag7")

@@ -4,9 +4,9 @@ quarantine rows with missing keys, and write clean tables.
 For each table: a missing declared column fails the job; rows that exactly
 equal an earlier row (all columns, NULLs equal) are dropped; the remaining rows
 that break a rule go to a quarantine table with the rule they broke; the rest
-are written as the clean table. Text is kept as read. Outputs are written with
-overwrite, so running the job again on the same input, or after a stop, leaves
-the same tables.
+are written as the clean table. Text is kept as read. Each run writes into a
+fresh run folder, so running the job again on the same input, or after a stop,
+writes the same tables again without touching an earlier run's output.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def ingest_table(df: DataFrame, table: str, out: str) -> DataFrame:
 
 def ingest_raw_tables(spark: SparkSession, source_dir: str, out: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Ingest all six raw tables of ``source_dir``; returns one summary row per table."""
-    root = out or output_dir(spark, "ingest_raw_tables")
+    root = output_dir(spark, "ingest_raw_tables", out)
     summaries = [ingest_table(read_table(spark, table_path(source_dir, t, fmt), t, fmt), t, root) for t in TABLE_NAMES]
     result = summaries[0]
     for s in summaries[1:]:

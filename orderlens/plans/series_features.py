@@ -16,7 +16,7 @@ from orderlens.runtime import cut_lineage, output_dir
 
 def daily_series(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Build the gap-free daily revenue series and write it."""
-    path = out or output_dir(spark, "daily_series")
+    path = output_dir(spark, "daily_series", out)
     return write_table(daily(spark, source_dir), path)
 
 
@@ -50,7 +50,7 @@ def holiday_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Build the model input table (warm-up dropped) and write it."""
-    path = out or output_dir(spark, "feature_matrix")
+    path = output_dir(spark, "feature_matrix", out)
     return write_table(features.feature_matrix(daily(spark, source_dir)), path)
 
 
@@ -125,7 +125,7 @@ def feature_segment_report(spark: SparkSession, source_dir: str, out: str | None
     the segment counts and revenue, each under ``out/<name>``. Returns the
     target correlations, which are also written.
     """
-    root = out or output_dir(spark, "feature_segment_report")
+    root = output_dir(spark, "feature_segment_report", out)
     fact = write_table(master(spark, source_dir), f"{root}/master_table")
     day = write_table(series.daily_series(fact), f"{root}/daily_series")
     fm = write_table(features.feature_matrix(day), f"{root}/feature_matrix")

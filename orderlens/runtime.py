@@ -34,9 +34,16 @@ def shared_root(spark: SparkSession) -> str:
     return folder
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's output tables of job ``name``."""
-    return f"{shared_root(spark)}/orderlens/{name}/{uuid.uuid4().hex}"
+def output_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
+    """A fresh folder for one run's output tables of job ``name``.
+
+    The folder is ``<base>/run-<id>``, or under the shared folder when no base
+    is given. Each run writes into its own new folder, so a rerun never removes
+    or overwrites the tables of an earlier run, and a stopped run leaves only
+    its own incomplete folder behind.
+    """
+    root = base.rstrip("/") if base else f"{shared_root(spark)}/orderlens/{name}"
+    return f"{root}/run-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
