@@ -1,8 +1,7 @@
 """MLlib forecasters for the daily revenue series.
 
 Each ``*_forecaster`` returns a callable ``(train, test) -> (date, actual,
-predicted)`` for ``orderlens.operators.evaluation``. Settings follow the
-published configuration:
+predicted)`` for ``orderlens.operators.evaluation``. Settings:
 
 - ridge: features standardised with the training rows' mean and population
   standard deviation, penalty ``alpha * |w|^2`` on the standardised weights and
