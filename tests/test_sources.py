@@ -30,3 +30,30 @@ def test_missing_required_column_fails(spark):
     df.write.mode("overwrite").parquet(f"{folder}/t")
     with pytest.raises(MissingColumnError):
         read_table(spark, f"{folder}/t", "order_payments")
+
+
+def test_csv_tables_build_the_same_fact_table(spark, data_dir):
+    """All six tables written as CSV with their columns reversed read back to the same fact table."""
+    from orderlens.operators.facts import build_master
+    from orderlens.sources.tables import TABLE_NAMES, read_tables
+
+    source = f"{data_dir}/sf0.001"
+    parquet = read_tables(spark, source)
+    folder = tempfile.mkdtemp(prefix="orderlens-csv-tables-")
+    for t in TABLE_NAMES:
+        df = parquet[t]
+        (
+            df.select(*reversed(df.columns))
+            .coalesce(1)
+            .write.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+            .csv(f"{folder}/{t}.csv")
+        )
+    csv = read_tables(spark, folder, fmt="csv")
+    for t in TABLE_NAMES:
+        assert csv[t].schema == parquet[t].schema
+    a, b = build_master(parquet), build_master(csv)
+    assert a.count() == b.count() > 0
+    assert a.exceptAll(b).count() == 0
