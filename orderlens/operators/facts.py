@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import elapsed_days, purchase_parts
-from orderlens.operators.joins import hot_keys, salted_join
+from orderlens.operators.joins import hot_key_buckets, salted_join
 from orderlens.sources.tables import ROW_KEYS
 
 DELIVERED = "delivered"
@@ -123,13 +123,13 @@ def delivery_days(orders: DataFrame) -> DataFrame:
     )
 
 
-def build_master(tables: Mapping[str, DataFrame], hot_support: float = 0.01) -> DataFrame:
+def build_master(tables: Mapping[str, DataFrame], buckets: int | None = None) -> DataFrame:
     """The item-level fact table of delivered, paid orders (see the module docstring).
 
     Keeps items whose order has status exactly ``delivered``, whose product is in
     ``products``, whose buyer is in ``customers`` and whose order has at least
-    one payment row. ``hot_support`` is the row share above which a product or
-    buyer key is salted in its join.
+    one payment row. A product or buyer holding more than ``1 / buckets`` of
+    the rows (default: the shuffle partition count) is salted in its join.
     """
     orders = tables["purchase_orders"].select(*ORDER_COLUMNS)
     delivered = drop_repeats(orders.where(F.col("order_status") == DELIVERED), "purchase_orders")
@@ -143,7 +143,7 @@ def build_master(tables: Mapping[str, DataFrame], hot_support: float = 0.01) ->
         buyers,
         "customer_id",
         spread_by=["order_id"],
-        hot=hot_keys(tables["purchase_orders"], "customer_id", hot_support),
+        hot=hot_key_buckets(tables["purchase_orders"], "customer_id", buckets),
     )
     order_level = order_level.join(paid, "order_id", "inner")
 
@@ -159,7 +159,7 @@ def build_master(tables: Mapping[str, DataFrame], hot_support: float = 0.01) ->
         products,
         "product_id",
         spread_by=["order_id", "order_item_id"],
-        hot=hot_keys(tables["order_items"], "product_id", hot_support),
+        hot=hot_key_buckets(tables["order_items"], "product_id", buckets),
     )
     parts = [c for c in purchase_parts("order_purchase_timestamp")]
     return joined.select(

@@ -47,7 +47,9 @@ def _plain_master(t):
 
 
 def test_hot_product_is_detected(skewed):
-    assert "p0" in joins.hot_keys(skewed["order_items"], "product_id", 0.01)
+    hot = joins.hot_key_buckets(skewed["order_items"], "product_id", 8)
+    assert set(hot) == {"p0"}
+    assert hot["p0"] == 5  # 800 of 1,400 raw rows, fair share 175
 
 
 def test_salted_join_equals_plain_join(spark, skewed):
@@ -65,7 +67,7 @@ def test_hot_key_rows_spread_over_buckets(spark, skewed):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         items = skewed["order_items"].distinct()
-        spread = joins.salted_join(items, skewed["products"], "product_id", ["order_id", "order_item_id"], hot=["p0"], buckets=8)
+        spread = joins.salted_join(items, skewed["products"], "product_id", ["order_id", "order_item_id"], hot={"p0": 8})
         hot = spread.where(F.col("product_id") == "p0")
         tasks = hot.select(F.spark_partition_id().alias("p")).distinct().count()
         plain = items.join(skewed["products"], "product_id").where(F.col("product_id") == "p0")
