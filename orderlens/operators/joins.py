@@ -7,9 +7,10 @@ when it holds more than one task's fair share, ``1 / buckets`` of the rows.
 ``hot_key_buckets`` finds hot keys in two cheap passes over the key column:
 Spark's frequent-items sketch proposes candidates (every key above the share
 is among them; at most ``buckets`` candidates, memory bounded the same way),
-then one aggregation filtered to the candidates counts them exactly, which
-drops false candidates. Each hot key gets ``ceil(count * buckets / total)``
-salt buckets, so its rows are split into pieces no larger than a fair share.
+then one aggregation counts them exactly (and all other rows as one group,
+which gives the total), dropping false candidates. Each hot key gets
+``ceil(count * buckets / total)`` salt buckets, so its rows are split into
+pieces no larger than a fair share.
 
 ``salted_join`` adds a salt to each fact row of a hot key (a hash of columns
 that identify the row, so a recomputed task sees the same split) and repeats
@@ -44,10 +45,11 @@ def hot_key_buckets(df: DataFrame, key: str, buckets: int | None = None) -> dict
     candidates = [k for k in (row[0] if row else []) if k is not None]
     if not candidates:
         return {}
-    total = keys.count()
-    counts = keys.where(F.col(key).isin(candidates)).groupBy(key).count().collect()
+    # One aggregation counts each candidate and, under a NULL group, all other rows.
+    grouped = keys.groupBy(F.when(F.col(key).isin(candidates), F.col(key)).alias("_k")).count().collect()
+    total = sum(c for _, c in grouped)
     share = total / n
-    return {k: min(n, math.ceil(c / share)) for k, c in counts if c > share}
+    return {k: min(n, math.ceil(c / share)) for k, c in grouped if k is not None and c > share}
 
 
 def _bucket_table(df: DataFrame, key: str, hot: Mapping) -> DataFrame:
