@@ -211,3 +211,24 @@ def test_exact_quantiles_match_linear_interpolation(spark):
         lo = math.floor(pos)
         hi = min(lo + 1, n - 1)
         assert got == pytest.approx(s[lo] + (s[hi] - s[lo]) * (pos - lo))
+
+
+def test_ingest_counts_repeats_and_quarantines_bad_rows(spark, tmp_path):
+    from orderlens.plans.ingest import ingest_table
+
+    rows = [
+        dict(order_id="o1", customer_id="c1", order_status="delivered", order_purchase_timestamp=ts("2017-01-01 10:00")),
+        dict(order_id="o1", customer_id="c1", order_status="delivered", order_purchase_timestamp=ts("2017-01-01 10:00")),
+        dict(order_id=None, customer_id="c2", order_status="delivered", order_purchase_timestamp=ts("2017-01-02 10:00")),
+        dict(order_id=None, customer_id="c2", order_status="delivered", order_purchase_timestamp=ts("2017-01-02 10:00")),
+        dict(order_id="o3", customer_id="c3", order_status=" Delivered", order_purchase_timestamp=None),
+        dict(order_id="o4", customer_id="c4", order_status="shipped", order_purchase_timestamp=ts("2017-01-04 10:00")),
+    ]
+    df = make_table(spark, "purchase_orders", rows)
+    out = str(tmp_path / "ingest")
+    summary = ingest_table(df, "purchase_orders", out).first()
+    assert (summary.rows_read, summary.repeated, summary.quarantined, summary.rows_written) == (6, 2, 2, 2)
+    bad = {r.rule for r in spark.read.parquet(f"{out}/quarantine/purchase_orders").collect()}
+    assert bad == {"null order_id", "null order_purchase_timestamp"}
+    clean = {r.order_status for r in spark.read.parquet(f"{out}/clean/purchase_orders").collect()}
+    assert clean == {"delivered", "shipped"}
