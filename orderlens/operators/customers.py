@@ -3,8 +3,10 @@
 Customers are buyer accounts (``customer_id``). Per-customer measures come from
 one partial-then-final aggregation, which stays balanced even when one account
 holds a large share of the rows. Frequency ranks use the distributed global
-rank, and quartile edges are exact interpolated quantiles, so nothing is
-collected per customer on the driver.
+rank, and quartile edges are exact interpolated quantiles (recency through
+Spark's percentile aggregate, whose buffer is bounded by the days in the data;
+money through the distributed rank), so nothing is collected per customer on
+the driver.
 """
 
 from __future__ import annotations
@@ -70,7 +72,12 @@ def quartile_edges(rfm: DataFrame, approx_accuracy: int | None = None) -> dict[s
             F.percentile_approx("monetary", list(QUARTILES), approx_accuracy).alias("m"),
         ).first()
         return {"recency": list(row["r"] or [None] * 3), "monetary": list(row["m"] or [None] * 3)}
-    return {c: exact_quantiles(rfm, c, QUARTILES, spread_by=["customer_id"])[1] for c in ("recency", "monetary")}
+    # Recency is a whole number of days, so the exact percentile aggregate holds at
+    # most one entry per day of the data span however many customers there are.
+    # Monetary values are nearly all distinct, so they go through the distributed rank.
+    recency = rfm.agg(F.percentile(F.col("recency").cast("double"), list(QUARTILES)).alias("q")).first()["q"]
+    monetary = exact_quantiles(rfm, "monetary", QUARTILES, spread_by=["customer_id"])[1]
+    return {"recency": list(recency) if recency else [None] * len(QUARTILES), "monetary": monetary}
 
 
 def rfm_scores(rfm: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
