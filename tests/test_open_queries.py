@@ -112,3 +112,36 @@ def test_model_comparison_laws(spark, source):
         assert all(math.isfinite(v) for v in (r.MAE, r.RMSE, r.MAPE)) and 0 <= r.MAE <= r.RMSE
     base = forecasting.baseline_metrics(spark, source).first()
     assert rows["baseline_lag7"].MAE == pytest.approx(base.MAE)
+
+
+def test_ridge_cv_matches_closed_form_per_fold(spark, source):
+    fm = forecasting.features(spark, source).orderBy("date").toPandas()
+    X = fm[list(FEATURE_COLS)].astype(float).values
+    y = fm["revenue"].values
+    n = len(fm)
+    size = n // 6
+    got = {r.fold: r for r in forecasting.ridge_cv(spark, source).collect()}
+    for f in range(1, 6):
+        s, e = n - (6 - f) * size, n - (5 - f) * size
+        mu, sd = X[:s].mean(0), X[:s].std(0)
+        safe = np.where(sd > 0, sd, 1.0)
+        Z = np.where(sd > 0, (X[:s] - mu) / safe, 0.0)
+        Zt = np.where(sd > 0, (X[s:e] - mu) / safe, 0.0)
+        w = np.linalg.solve(Z.T @ Z + np.eye(Z.shape[1]), Z.T @ (y[:s] - y[:s].mean()))
+        err = y[s:e] - (y[:s].mean() + Zt @ w)
+        assert (got[f].train_rows, got[f].test_rows) == (s, e - s)
+        assert got[f].MAE == pytest.approx(np.mean(np.abs(err)), rel=1e-8)
+        assert got[f].RMSE == pytest.approx(np.sqrt(np.mean(err**2)), rel=1e-8)
+
+
+def test_pivot_views_match_long_tables(spark, source):
+    heat = exploration.weekday_hour_heatmap(spark, source).toPandas().set_index("dayofweek")
+    cells = exploration.weekday_hour_revenue(spark, source).toPandas()
+    assert len(heat.columns) == 24 and heat.notna().sum().sum() == len(cells)
+    for r in cells.itertuples():
+        assert heat.loc[r.dayofweek, str(r.hour)] == pytest.approx(r.revenue_millions)
+    matrix = customer_jobs.cohort_retention_matrix(spark, source).toPandas().set_index("cohort_month")
+    long = customer_jobs.cohort_retention(spark, source).toPandas()
+    assert matrix.notna().sum().sum() == len(long)
+    for r in long.itertuples():
+        assert matrix.loc[r.cohort_month, str(r.cohort_index)] == pytest.approx(r.retention)
