@@ -58,10 +58,6 @@ def elapsed_days(start: str | Column, end: str | Column) -> Column:
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int")
 
 
-def day_of_week(d: str | Column) -> Column:
-    return F.weekday(_c(d))
-
-
 def calendar_columns(d: str | Column = "date") -> list[Column]:
     """Calendar descriptors of a date column with cyclical month and weekday encodings."""
     day = _c(d)

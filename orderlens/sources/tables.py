@@ -111,10 +111,12 @@ def read_table(
 
     CSV files are read as text with a header and converted by column name, so a
     reordered file is still read correctly; the tokens in ``null_values`` become
-    NULL, and a malformed value becomes NULL instead of failing the read.
+    NULL, and a malformed value becomes NULL instead of failing the read. Files
+    are split across tasks; pass ``options={"multiLine": "true"}`` for files
+    whose quoted fields contain line breaks (such files are read whole per task).
     """
     if fmt == "csv":
-        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        reader = spark.read.option("header", True).option("escape", '"')
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         raw = reader.csv(path)
