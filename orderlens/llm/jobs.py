@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, decontaminate, jaccard_join, language, repeats
+from orderlens.llm import bpe, chat, decontaminate, jaccard_join, language, licenses, quality, repeats, sharding, token_files
+from orderlens.llm.frames import materialise
+from orderlens.runtime import output_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -67,3 +69,66 @@ def token_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str |
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(encoded, F.col("ids"), file), 256).alias("decoded_sha256"),
     )
+
+
+def token_file_rows(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to files, and sum up what the files hold."""
+    path = output_dir(spark, "text/tokens")
+    token_files.write_tokens(_read(spark, source_dir, "documents"), path, tokenizer_file(tokenizer_dir))
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations, read them back and sum up their turns and the text to learn from."""
+    template = chat.Template()
+    chats = chat.format_chats(conversations, template)
+    read = chats.select(
+        "conv_id",
+        "valid",
+        chat.formatted_text(F.col("segments")).alias("formatted"),
+        F.array_join(chat.learned_texts(F.col("segments"), template), "").alias("learned"),
+    ).withColumn("turns", chat.parse(F.col("formatted"), template))
+    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        "valid",
+    )
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signals of each document, and whether it passes the base rules and the learned ones."""
+    docs = _read(spark, source_dir, "documents")
+    measured = materialise(quality.measure(docs, ["doc_id", "lang"]), "quality")
+    labels = _read(spark, source_dir, "labels").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    labelled = measured.where(~failed).join(labels, "doc_id")
+    cutoffs = quality.safe_cutoffs(labelled, "lang", "good")
+    return measured.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & quality.passes(cutoffs, "lang")).alias("kept"),
+    )
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License notices in documents, with the word where each begins."""
+    return licenses.find_licenses(_read(spark, source_dir, "documents"), licenses.notices(spark))
+
+
+def shard_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents to 16 shards of equal bytes, and list what each shard holds."""
+    path = output_dir(spark, "text/shards")
+    return sharding.write_shards(_read(spark, source_dir, "documents"), path).select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
