@@ -139,7 +139,7 @@ def find_leaks(
         found.append(pairs.join(F.broadcast(names), "item").select(F.col("id").alias(id_col), F.col("name").alias(item_col), "coverage", "item_words", "tiles"))
     if found:
         return reduce(DataFrame.union, found)
-    schema = StructType([docs.schema[id_col], benchmark.schema[item_col]]).add("coverage", "double").add("item_words", "int")
+    schema = StructType([docs.schema[id_col], benchmark.schema[item_col]]).add("coverage", "double").add("item_words", "integer")
     return spark.createDataFrame([], schema.add("tiles", ArrayType(ArrayType(IntegerType()))))
 
 
