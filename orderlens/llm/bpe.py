@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 #: How byte-level tokenizers cut a text into words before merging.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Encoded pieces that a worker remembers; it starts afresh beyond that.
-REMEMBERED = 300_000
-_WIDE_BLANK = regex.compile(r" (?:\s|\Z)")
+#: Encoded pieces that a worker gathers before it forgets old ones; some 50 MB.
+REMEMBERED = 200_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -32,78 +31,107 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-def pieces(text: str) -> list[str]:
-    """``text`` cut at places where a word always ends, so that each piece can be encoded by itself.
+class PieceIds(dict):
+    """Token ids (32-bit integers in bytes) of pieces of text, remembered while they are in use.
 
-    A word ends before a blank that a visible character follows. Texts with other
-    runs of white space are cut into words.
+    A piece is what stands between two blanks, with the blank before it, or with the
+    line end before it. A word always ends there, so pieces can be encoded by
+    themselves. When ``REMEMBERED`` pieces have gathered they become the older ones,
+    and those not used again until the next time are forgotten.
     """
-    if _WIDE_BLANK.search(text):
-        return WORDS.findall(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + x for x in rest]]
 
+    def __init__(self) -> None:
+        super().__init__()
+        self.older: dict[str, bytes] = {}
+
+    def word_ids(self, word: str) -> bytes:
+        raise NotImplementedError
 
-class BytePairs(dict):
-    """Encoder and decoder; as a dictionary it remembers the ids of pieces, as 32-bit integers in bytes."""
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        out = self.older.get(piece)
+        if out is None:
+            words = WORDS.findall(piece if piece[:1] == "\n" else " " + piece)
+            first = self.word_ids(words[0])
+            out = first if len(words) == 1 else first + b"".join([self.word_ids(w) if w[0] != " " else self[w[1:]] for w in words[1:]])
+        self[piece] = out
+        return out
+
+    def plain_ids(self, text: str) -> bytes:
+        """Ids of a text without special tokens."""
+        parts, words = text.replace("\n", " \n").split(" "), text.split()
+        if len(parts) != len(words) or len("".join(words)) + len(words) - 1 != len(text):  # other white space
+            return b"".join(map(self.word_ids, WORDS.findall(text)))
+        return b"".join([*map(self.word_ids, WORDS.findall(parts[0])), *map(self.__getitem__, parts[1:])])
+
+
+class BytePairs(PieceIds):
+    """Encoder and decoder for one tokenizer file."""
 
     def __init__(self, definition: str):
         super().__init__()
         spec = json.loads(definition)
-        model, split = spec["model"], spec.get("pre_tokenizer") or {}
-        plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
-        if model["type"] != "BPE" or not plain or spec.get("normalizer") or model.get("ignore_merges"):
-            raise ValueError("only byte-level BPE files without a normalizer are supported")
+        self.check(spec)
+        model = spec["model"]
         vocab, letters = model["vocab"], byte_letters()
         self.single = [vocab[letters[b]] for b in range(256)]
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-        self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
+        self.ranks, self.joined = {}, []  # rank by (left << 32 | right), and the symbol that each rank makes
+        for a, b in pairs:
+            self.ranks[vocab[a] << 32 | vocab[b]] = len(self.joined)
+            self.joined.append(vocab[a + b])
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.cut = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
         to_byte = {letter: b for b, letter in letters.items()}
         self.strings = {i: bytes(to_byte[c] for c in s) for s, i in vocab.items() if s not in self.special}
         self.strings |= {i: s.encode() for s, i in self.special.items()}
 
+    @staticmethod
+    def check(spec: dict) -> None:
+        """Raise an error unless words can be encoded one by one."""
+        model, split = spec["model"], spec.get("pre_tokenizer") or {}
+        plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
+        if model["type"] != "BPE" or not plain or spec.get("normalizer") or model.get("ignore_merges"):
+            raise ValueError("only byte-level BPE files without a normalizer are supported")
+
     def merge(self, word: bytes) -> list[int]:
         """Ids of one word."""
-        symbols = [self.single[b] for b in word]
-        n, merges = len(symbols), self.merges
+        symbols, rank_of, n = [self.single[b] for b in word], self.ranks.get, len(word)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        queue = [(*m, i) for i in range(n - 1) if (m := merges.get((symbols[i], symbols[i + 1])))]
+        # An entry is rank * n + place, so that the lowest rank and then the first place comes first.
+        pairs = enumerate(zip(symbols, symbols[1:], strict=False))
+        queue = [rank * n + i for i, (a, b) in pairs if (rank := rank_of(a << 32 | b)) is not None]
         heapq.heapify(queue)
         while queue:
-            rank, joined, i = heapq.heappop(queue)
+            rank, i = divmod(heapq.heappop(queue), n)
             j = after[i]
-            if symbols[i] < 0 or j >= n or merges.get((symbols[i], symbols[j])) != (rank, joined):
+            if j >= n or symbols[i] < 0 or rank_of(symbols[i] << 32 | symbols[j]) != rank:
                 continue
-            symbols[i], symbols[j] = joined, -1
+            symbols[i] = joined = self.joined[rank]
+            symbols[j] = -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if m := merges.get((joined, symbols[k])):
-                    heapq.heappush(queue, (*m, i))
-            if (h := before[i]) >= 0 and (m := merges.get((symbols[h], joined))):
-                heapq.heappush(queue, (*m, h))
+                if (rank := rank_of(joined << 32 | symbols[k])) is not None:
+                    heapq.heappush(queue, rank * n + i)
+            if (h := before[i]) >= 0 and (rank := rank_of(symbols[h] << 32 | joined)) is not None:
+                heapq.heappush(queue, rank * n + h)
         return [s for s in symbols if s >= 0]
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = array("i")
-        for word in WORDS.findall(piece):
-            ids.extend(self.merge(word.encode("utf-8", "replace")))
-        self[piece] = out = ids.tobytes()
-        return out
+    def word_ids(self, word: str) -> bytes:
+        return array("i", self.merge(word.encode("utf-8", "replace"))).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as 32-bit integers; special tokens in it keep their ids."""
         if not self.cut or not self.cut.search(text):
-            return b"".join(map(self.__getitem__, pieces(text)))
+            return self.plain_ids(text)
         out, start = [], 0
         for found in self.cut.finditer(text):
-            out += [*map(self.__getitem__, pieces(text[start : found.start()])), array("i", [self.special[found[0]]]).tobytes()]
+            out += [self.plain_ids(text[start : found.start()]), array("i", [self.special[found[0]]]).tobytes()]
             start = found.end()
-        return b"".join([*out, *map(self.__getitem__, pieces(text[start:]))])
+        return b"".join([*out, self.plain_ids(text[start:])])
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; bytes that aren't valid UTF-8 become replacement characters."""
@@ -148,6 +176,6 @@ def decode(df: DataFrame, ids: Column, tokenizer_file: str) -> Column:
     @F.arrow_udf("string")
     def run(lists: pa.Array) -> pa.Array:
         encoder = _encoder(shared.value)
-        return pa.array([None if x is None else encoder.decode(x) for x in lists.to_pylist()], pa.string())
+        return pa.array([encoder.decode(x.values.to_pylist()) if x.is_valid else None for x in lists], pa.string())
 
     return run(ids)

@@ -163,7 +163,8 @@ def _cut(size: int, whole_characters: bool):
     @F.arrow_udf("n_bytes long, spans array<struct<start:int,stop:int>>, kept binary")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         out = []
-        for data, pairs in zip(texts.to_pylist(), found.to_pylist(), strict=True):
+        for text, pairs in zip(texts, found.to_pylist(), strict=True):
+            data = text.as_py()
             gone = _merged(pairs, size, data, whole_characters) if pairs else []
             edges = [0, *(x for s in gone for x in s), len(data)]
             kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)) if gone else data

@@ -12,7 +12,9 @@ the number of ids before each part, and ``ranks`` with the id of each rank.
 
 from __future__ import annotations
 
+import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,11 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.bpe import pieces
+from orderlens.llm.bpe import BytePairs, PieceIds, byte_letters
 from orderlens.llm.frames import materialise
 
-#: Encoded pieces that a worker remembers; it starts afresh beyond that.
-REMEMBERED = 400_000
 #: Lengths of the four values behind each control byte.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
@@ -49,37 +49,34 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-class _Library:
-    """Encodes texts with the tokenizers library, which sees each piece of text once while it is remembered."""
+class _Library(PieceIds):
+    """Encodes texts with the tokenizers library.
+
+    A piece not yet known goes to the library's merging model word by word, which spares the
+    tracking of offsets. Texts with special tokens go to the whole tokenizer.
+    """
 
     def __init__(self, definition: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        BytePairs.check(json.loads(definition))
+        self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-
-    def _learn(self, new: list[str]) -> None:
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-        lines, others = [], []
-        for x in new:  # without inner white space, many pieces go in one text: a line end between two is a token of its own
-            (lines if x.removeprefix(" ").split() == [x.removeprefix(" ")] else others).append(x)
-        if lines:
-            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(lines)], add_special_tokens=False)[0].ids, np.uint32)
-            first, *rest = np.split(ids, np.flatnonzero(ids == self.line_end))
-            self.known.update(zip(lines, [first.tobytes(), *[part[1:].tobytes() for part in rest]], strict=True))
-        for x, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            self.known[x] = np.array(found.ids, np.uint32).tobytes()
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            cut = pieces(text)
-            while new := list(set(cut).difference(self.known)):  # twice if the memory was cleared
-                self._learn(new)
-            yield b"".join(map(self.known.__getitem__, cut))
+        self.model = self.tokenizer.model
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.letters = str.maketrans({chr(b): letter for b, letter in byte_letters().items()})
+
+    def word_ids(self, word: str) -> bytes:
+        letters = word.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        if any(s in text for s in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+        return self.plain_ids(text)
 
 
 @lru_cache(maxsize=1)
@@ -92,8 +89,8 @@ def _encode(shared, end_id: int, width: str):
 
     @F.arrow_udf("binary")
     def run(texts: pa.Array) -> pa.Array:
-        encoded = _library(shared.value).encode([t or "" for t in texts.to_pylist()])
-        return pa.array([np.frombuffer(x + end, np.uint32).astype(width).tobytes() for x in encoded], pa.binary())
+        encode = _library(shared.value).encode
+        return pa.array([np.frombuffer(encode(t.as_py() or "") + end, np.uint32).astype(width).tobytes() for t in texts], pa.binary())
 
     return run
 
