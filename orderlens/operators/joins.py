@@ -33,6 +33,9 @@ from orderlens.runtime import shuffle_partitions
 
 SALT = "_salt"
 NB = "_buckets"
+#: Least share of rows that the frequent-items sketch can be asked for. With more
+#: buckets than its inverse, keys between the fair share and this one stay whole.
+MIN_SUPPORT = 1e-4
 
 
 def hot_key_buckets(df: DataFrame, key: str, buckets: int | None = None) -> dict:
@@ -41,7 +44,7 @@ def hot_key_buckets(df: DataFrame, key: str, buckets: int | None = None) -> dict
     if n <= 1:
         return {}
     keys = df.select(key).where(F.col(key).isNotNull())
-    row = keys.freqItems([key], 1.0 / n).first()
+    row = keys.freqItems([key], max(1.0 / n, MIN_SUPPORT)).first()
     candidates = [k for k in (row[0] if row else []) if k is not None]
     if not candidates:
         return {}
