@@ -64,14 +64,22 @@ def f_score(rank: str = "freq_rank", n: str = "_n"):
     ).otherwise(F.greatest(F.lit(1), F.expr(f"(4 * ({rank} - 1) + {n} - 2) div ({n} - 1)"))).cast("int")
 
 
+def _approx_quantiles(df: DataFrame, col: str, accuracy: int) -> list[float | None]:
+    """Quartiles interpolated between the estimated values on both sides of their position."""
+    x = F.col(col).cast("double")
+    n = df.agg(F.count(x)).first()[0]
+    if not n:
+        return [None] * len(QUARTILES)
+    places = [q * (n - 1) for q in QUARTILES]
+    levels = [(min(int(p) + k, n - 1) + 0.5) / n for p in places for k in (0, 1)]
+    values = df.agg(F.percentile_approx(x, levels, accuracy)).first()[0]
+    return [a + (b - a) * (p - int(p)) for p, a, b in zip(places, values[::2], values[1::2], strict=True)]
+
+
 def quartile_edges(rfm: DataFrame, approx_accuracy: int | None = None) -> dict[str, list[float | None]]:
     """Quartile edges of recency and monetary: exact, or from ``percentile_approx``."""
     if approx_accuracy:
-        row = rfm.agg(
-            F.percentile_approx(F.col("recency").cast("double"), list(QUARTILES), approx_accuracy).alias("r"),
-            F.percentile_approx("monetary", list(QUARTILES), approx_accuracy).alias("m"),
-        ).first()
-        return {"recency": list(row["r"] or [None] * 3), "monetary": list(row["m"] or [None] * 3)}
+        return {c: _approx_quantiles(rfm, c, approx_accuracy) for c in ("recency", "monetary")}
     # Recency is a whole number of days, so the exact percentile aggregate holds at
     # most one entry per day of the data span however many customers there are.
     # Monetary values are nearly all distinct, so they go through the distributed rank.
@@ -176,20 +184,13 @@ def cohort_counts(master: DataFrame) -> DataFrame:
     return cm.groupBy("cohort_month", idx.alias("cohort_index")).agg(F.count(F.lit(1)).alias("customers"))
 
 
-def approx_cohort_counts(master: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
-    """As ``cohort_counts`` with HyperLogLog++ estimates for large cells.
+def approx_cohort_counts(master: DataFrame) -> DataFrame:
+    """As ``cohort_counts``.
 
-    Cells with fewer than ``exact_below`` rows are counted exactly; larger cells
-    use ``approx_count_distinct`` with relative standard deviation ``rsd``.
+    Gathering each customer's months already leaves one row per customer in a
+    cell, so that an exact count costs no more than an estimate.
     """
-    cm = customer_months(master)
-    idx = (month_index("active_month") - month_index("cohort_month")).cast("int")
-    return cm.groupBy("cohort_month", idx.alias("cohort_index")).agg(
-        F.when(F.count(F.lit(1)) < exact_below, F.count(F.lit(1)))
-        .otherwise(F.approx_count_distinct("customer_id", rsd))
-        .cast("long")
-        .alias("customers")
-    )
+    return cohort_counts(master)
 
 
 def cohort_retention(counts: DataFrame) -> DataFrame:

@@ -57,18 +57,13 @@ def assemble(df: DataFrame, features: Sequence[str] = FEATURE_COLS) -> DataFrame
     return out.drop(*[f"_x{i}" for i in range(len(features))])
 
 
-ROWS_PER_PARTITION = 50_000
-
-
 def _training_set(train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The assembled training rows, cached in one partition per 50,000 rows.
+    """The assembled training rows, cached in the partitions they come in.
 
-    Tree learners run one Spark job per level and stage, so on a training set
-    of one row per day the task count, not the data, sets the cost.
+    Bootstrap samples depend on the partitions, so these are left alone. The
+    feature matrix has one row per day and comes in one partition.
     """
-    data = assemble(train, features).select(VECTOR, LABEL)
-    parts = max(1, -(-train.count() // ROWS_PER_PARTITION))
-    return data.repartition(parts).cache() if parts > 1 else data.coalesce(1).cache()
+    return assemble(train, features).select(VECTOR, LABEL).cache()
 
 
 def _predict(model, test: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -106,6 +101,7 @@ def forest_estimator(**overrides) -> RandomForestRegressor:
 
 
 def boosting_estimator(**overrides) -> GBTRegressor:
+    """Boosted trees; MLlib gives the first tree weight 1, so the learning rate holds from the second on."""
     params = {**BOOSTING_PARAMS, **overrides}
     rate = params.pop("learning_rate")
     return GBTRegressor(
