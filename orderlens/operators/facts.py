@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import elapsed_days, purchase_parts
@@ -170,13 +170,11 @@ def build_master(tables: Mapping[str, DataFrame], buckets: int | None = None) ->
 
 
 def order_grain_share(master: DataFrame) -> DataFrame:
-    """Adds ``share``: the order's payment split equally over its fact rows.
+    """Category and ``share`` of each fact row: the order's payment split equally over its rows.
 
-    Each order then counts once in total when shares are summed. The row count
-    per order comes from a group-by joined back on order_id, which keeps the
-    work balanced even when one order has very many items.
+    Each order then counts once in total when shares are summed. Shares are
+    decimals, so that sums don't depend on the order of the rows.
     """
-    per_order = master.groupBy("order_id").agg(F.count(F.lit(1)).alias("_rows"))
-    return master.join(per_order, "order_id").withColumn(
-        "share", F.col("payment_value").cast("double") / F.col("_rows")
-    ).drop("_rows")
+    rows = F.count(F.lit(1)).over(Window.partitionBy("order_id")).cast("decimal(10,0)")
+    share = F.col("payment_value").cast("decimal(18,2)") / rows
+    return master.select("order_id", "category_en", "payment_value").withColumn("share", share)

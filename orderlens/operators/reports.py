@@ -57,7 +57,7 @@ def missing_profile(df: DataFrame) -> DataFrame:
     long = counts.selectExpr("_rows", f"stack({len(cols)}, {stacked}) as (_pos, column_name, null_count)")
     pct = F.when(
         F.col("_rows") > 0,
-        F.round(F.col("null_count").cast("decimal(38,0)") * F.lit(100) / F.col("_rows").cast("decimal(38,0)"), 2),
+        F.expr("(20000 * null_count + _rows) div (2 * _rows)") / 100,  # whole numbers round half up once
     ).otherwise(F.lit(0))
     return long.orderBy("_pos").select("column_name", F.col("null_count").cast("long").alias("null_count"), pct.cast("double").alias("null_pct"))
 
@@ -146,9 +146,9 @@ def top_categories(master: DataFrame, n: int = 15) -> DataFrame:
 def top_categories_order_grain(master: DataFrame, n: int = 15) -> DataFrame:
     """As ``top_categories`` with each order's payment split equally over its rows."""
     shares = order_grain_share(master).where(F.col("category_en").isNotNull())
-    per_cat = shares.groupBy("category_en").agg(F.sum("share").alias("_rev"))
+    per_cat = shares.groupBy("category_en").agg(F.round(F.sum("share"), 6).alias("_rev"))
     top = _ranked(per_cat, [F.desc("_rev"), F.asc("category_en")], n)
-    return top.select("rank", "category_en", F.col("_rev").alias("revenue"))
+    return top.select("rank", "category_en", F.col("_rev").cast("double").alias("revenue"))
 
 
 def category_monthly_revenue(master: DataFrame) -> DataFrame:
