@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,17 +27,20 @@ def revenue_by_day(master: DataFrame, keys: Sequence[str] = (), value: str = "pa
     )
 
 
-def fill_days(per_day: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Every day from each key's first to last day; days without a row get revenue 0.
+def fill_days(per_day: DataFrame, keys: Sequence[str] = (), values: Sequence[str] = ("revenue",)) -> DataFrame:
+    """Every day from each key's first to last day; days without a row get 0 in ``values``.
 
-    Output: keys, date, revenue (double), ordered columns only; row order is not
-    guaranteed.
+    Each day is followed by the days up to the next one, so ``per_day`` (one row per
+    key and day) is read once. Without keys the window holds one row per day. Output:
+    keys, date and the values as doubles; row order is not guaranteed.
     """
-    spans = per_day.groupBy(*keys).agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    days = spans.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias("date"))
-    return days.join(per_day, [*keys, "date"], "left").select(
-        *keys, "date", F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue")
-    )
+    following = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
+    last = F.coalesce(F.date_sub(following, 1), F.col("date"))
+    days = per_day.withColumn("_last", last).withColumn("_day", F.explode(F.sequence("date", "_last")))
+    filled = [
+        F.when(F.col("_day") == F.col("date"), F.coalesce(F.col(v).cast("double"), F.lit(0.0))).otherwise(0.0).alias(v) for v in values
+    ]
+    return days.select(*keys, F.col("_day").alias("date"), *filled)
 
 
 def daily_series(master: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -59,13 +62,7 @@ def daily_revenue_order_grain(master: DataFrame) -> DataFrame:
     per_day = per_order.groupBy("date").agg(
         F.sum("order_payment").alias("revenue"), F.sum("item_sum").alias("item_grain_revenue")
     )
-    spans = per_day.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    days = spans.select(F.explode(F.sequence("_lo", "_hi")).alias("date"))
-    return days.join(per_day, "date", "left").select(
-        "date",
-        F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
-        F.coalesce(F.col("item_grain_revenue").cast("double"), F.lit(0.0)).alias("item_grain_revenue"),
-    )
+    return fill_days(per_day, values=("revenue", "item_grain_revenue"))
 
 
 def daily_summary(daily: DataFrame) -> DataFrame:
