@@ -54,8 +54,10 @@ ROLLUP_KEYS: dict[str, tuple[str, ...]] = {
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder yet, or an empty one
+            return None
+        raise
 
 
 def _empty(spark: SparkSession, table: str) -> DataFrame:
@@ -169,7 +171,8 @@ def merge_batch(
     items_raw = _read_parquet(spark, f"{root}/raw/order_items")
     if product_keys and items_raw is not None:
         keys = product_keys[0] if len(product_keys) == 1 else product_keys[0].unionByName(product_keys[1])
-        affected |= _months(items_raw.join(keys, "product_id", "left_semi"))
+        sold = items_raw.select("product_id", PART).distinct()  # a best-seller has one row a month here
+        affected |= _months(sold.join(keys, "product_id", "left_semi"))
 
     months = sorted(affected)
     if not months:
