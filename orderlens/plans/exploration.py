@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import facts, reports, series
 from orderlens.plans.common import master, tables, write_table
-from orderlens.runtime import output_dir
+from orderlens.runtime import cut_lineage, output_dir
 
 
 def master_table(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
@@ -49,8 +49,13 @@ def missing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.missing_profile(master(spark, source_dir))
 
 
+def _payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The payment of each fact row, checkpointed because several passes read it."""
+    return cut_lineage(master(spark, source_dir).select("order_id", "order_item_id", "payment_value"))
+
+
 def payment_describe(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.payment_describe(master(spark, source_dir, materialise=True))
+    return reports.payment_describe(_payments(spark, source_dir))
 
 
 def approx_payment_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,11 +96,11 @@ def category_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def payment_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.payment_histogram(master(spark, source_dir, materialise=True))
+    return reports.payment_histogram(_payments(spark, source_dir))
 
 
 def payment_log_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.payment_log_histogram(master(spark, source_dir, materialise=True))
+    return reports.payment_log_histogram(_payments(spark, source_dir))
 
 
 def daily_revenue_order_grain(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ reads it. Folds are independent, so their fits run as concurrent Spark jobs.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,6 +105,20 @@ def _fold_metrics(fm: DataFrame) -> dict[str, DataFrame]:
         return {name: fut.result() for name, fut in futures.items()}
 
 
+def regressor_summary_of(fold_metrics: dict[str, DataFrame]) -> DataFrame:
+    """Mean and spread over the folds of each regressor's errors."""
+    rows = [evaluation.cv_summary(m).select(F.lit(name).alias("model"), "*") for name, m in fold_metrics.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def regressor_cv_summary(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Whether a regressor is steady over the folds; the fold metrics are written as well."""
+    root = output_dir(spark, "regressor_cv_summary", out)
+    found = _fold_metrics(features(spark, source_dir))
+    written = {name: write_table(m, f"{root}/cv_metrics_{name}") for name, m in found.items()}
+    return write_table(regressor_summary_of(written), f"{root}/regressor_cv_summary")
+
+
 def model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean errors of the baseline (all feature days) and the three regressors (test folds)."""
     fm = features(spark, source_dir)
@@ -113,13 +128,14 @@ def model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """The modelling job end to end.
 
-    Writes per-fold metrics of every model, the forest's hold-out predictions
+    Writes per-fold metrics of every model, their mean and spread, the forest's hold-out predictions
     for the last 90 days, its feature importances and in-sample residuals under
     ``out/<name>``, and returns the model comparison, which is also written.
     """
     root = output_dir(spark, "forecast_backtest", out)
     fm = features(spark, source_dir)
     fold_metrics = {name: write_table(m, f"{root}/cv_metrics_{name}") for name, m in _fold_metrics(fm).items()}
+    write_table(regressor_summary_of(fold_metrics), f"{root}/regressor_cv_summary")
     write_table(evaluation.cv_metrics(fm, evaluation.lag7_forecaster, FOLDS), f"{root}/cv_metrics_baseline_lag7")
     write_table(
         evaluation.holdout_predictions(fm, models.forest_forecaster(), HOLDOUT_DAYS), f"{root}/holdout_predictions"

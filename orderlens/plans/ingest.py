@@ -38,7 +38,7 @@ def broken_rule(table: str):
 
 
 def ingest_table(df: DataFrame, table: str, out: str) -> DataFrame:
-    """Clean one conformed table into ``out/clean/<table>`` and ``out/quarantine/<table>``.
+    """Clean one conformed table into ``out/clean`` and ``out/quarantine``, where other jobs can read it.
 
     Returns its one-row summary: table_name, rows_read, repeated, quarantined,
     rows_written.
@@ -46,8 +46,8 @@ def ingest_table(df: DataFrame, table: str, out: str) -> DataFrame:
     spark = df.sparkSession
     distinct = cut_lineage(df.distinct().withColumn("_rule", broken_rule(table)))
     rows_read = df.count()
-    clean = write_table(distinct.where(F.col("_rule").isNull()).drop("_rule"), f"{out}/clean/{table}")
-    bad = write_table(distinct.where(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule"), f"{out}/quarantine/{table}")
+    clean = write_table(distinct.where(F.col("_rule").isNull()).drop("_rule"), f"{out}/clean/{table}.parquet")
+    bad = write_table(distinct.where(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule"), f"{out}/quarantine/{table}.parquet")
     written, quarantined = clean.count(), bad.count()
     unique = written + quarantined
     return spark.createDataFrame(

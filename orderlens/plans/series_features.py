@@ -29,6 +29,12 @@ def daily_series_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return series.daily_series(master(spark, source_dir), keys=["customer_state"])
 
 
+def daily_series_by_category(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Gap-filled daily revenue per product category, each over its own first to last day; written."""
+    root = output_dir(spark, "daily_series_by_category", out)
+    return write_table(series.daily_series(master(spark, source_dir), keys=["category_en"]), f"{root}/daily_series_by_category")
+
+
 def lag_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.lag_features(daily(spark, source_dir)).select("date", "revenue", "lag_7", "lag_14", "lag_30")
 

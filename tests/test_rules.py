@@ -228,7 +228,7 @@ def test_ingest_counts_repeats_and_quarantines_bad_rows(spark, tmp_path):
     out = str(tmp_path / "ingest")
     summary = ingest_table(df, "purchase_orders", out).first()
     assert (summary.rows_read, summary.repeated, summary.quarantined, summary.rows_written) == (6, 2, 2, 2)
-    bad = {r.rule for r in spark.read.parquet(f"{out}/quarantine/purchase_orders").collect()}
+    bad = {r.rule for r in spark.read.parquet(f"{out}/quarantine/purchase_orders.parquet").collect()}
     assert bad == {"null order_id", "null order_purchase_timestamp"}
-    clean = {r.order_status for r in spark.read.parquet(f"{out}/clean/purchase_orders").collect()}
+    clean = {r.order_status for r in spark.read.parquet(f"{out}/clean/purchase_orders.parquet").collect()}
     assert clean == {"delivered", "shipped"}
