@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import bpe, decontaminate, jaccard_join, jobs, language, repeats
-from orderlens.llm.frames import materialise
+from orderlens.llm.frames import bound_batches, materialise
 
 #: Least language score of a document that stays.
 MIN_LANGUAGE_SCORE = 0.5
@@ -19,6 +19,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents in a language that the labels teach; those without letters or between languages go."""
+    bound_batches(spark)
     found = language.identify(docs, language.train(docs), F.col("text"))
     return docs.where((found["lang"] != language.UNKNOWN) & (found["score"] >= MIN_LANGUAGE_SCORE))
 
@@ -43,7 +44,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of each document, and the text read back from them."""
     file = jobs.tokenizer_file()
-    encoded = docs.select("doc_id", "lang", "source", bpe.encode(docs, F.col("text"), file).alias("ids"))
+    ids = bpe.encode(docs, F.col("text"), file).alias("ids")
+    encoded = materialise(docs.select("doc_id", "lang", "source", ids), "ids")  # one Python worker a task at a time
     return encoded.withColumn("text", bpe.decode(encoded, F.col("ids"), file))
 
 

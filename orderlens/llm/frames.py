@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -20,6 +20,17 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send at most ``rows`` texts at a time to Python, unless the session asks for fewer.
+
+    Spark's default of 10,000 rows suits numbers; as many texts take a good part
+    of an executor's memory on both sides.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, str(rows))
+
+
 def fresh_name(columns: list[str], wanted: str) -> str:
     """``wanted``, with underscores in front until no column has that name."""
     taken = {c.lower() for c in columns}

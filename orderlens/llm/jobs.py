@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import bpe, chat, decontaminate, jaccard_join, language, licenses, quality, repeats, sharding, token_files
-from orderlens.llm.frames import materialise
+from orderlens.llm.frames import bound_batches, materialise
 from orderlens.runtime import output_dir
 
 TOKENIZER = "byte_bpe_50k.json"
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{source_dir}/{table}.parquet")
 
 
@@ -62,7 +63,7 @@ def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token ids of each document and the text that they decode to, as digests."""
     docs, file = _read(spark, source_dir, "documents"), tokenizer_file(tokenizer_dir)
-    encoded = docs.select("doc_id", bpe.encode(docs, F.col("text"), file).alias("ids"))
+    encoded = materialise(docs.select("doc_id", bpe.encode(docs, F.col("text"), file).alias("ids")), "ids")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
