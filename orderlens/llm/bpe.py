@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 #: How byte-level tokenizers cut a text into words before merging.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Encoded pieces that a worker gathers before it forgets old ones; some 50 MB.
-REMEMBERED = 200_000
+#: Encoded pieces that a worker gathers before it forgets old ones; some 100 MB.
+REMEMBERED = 500_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -43,6 +43,7 @@ class PieceIds(dict):
     def __init__(self) -> None:
         super().__init__()
         self.older: dict[str, bytes] = {}
+        self.inner = lru_cache(maxsize=REMEMBERED // 10)(self.word_ids)  # words that no blank precedes
 
     def word_ids(self, word: str) -> bytes:
         raise NotImplementedError
@@ -54,8 +55,7 @@ class PieceIds(dict):
         out = self.older.get(piece)
         if out is None:
             words = WORDS.findall(piece if piece[:1] == "\n" else " " + piece)
-            first = self.word_ids(words[0])
-            out = first if len(words) == 1 else first + b"".join([self.word_ids(w) if w[0] != " " else self[w[1:]] for w in words[1:]])
+            out = self.word_ids(words[0]) if len(words) == 1 else b"".join([self[w[1:]] if w[0] == " " != w else self.inner(w) for w in words])
         self[piece] = out
         return out
 
