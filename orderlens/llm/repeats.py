@@ -127,16 +127,20 @@ def _rank_blocks(size: int, block: int):
 
 def _split(ranked: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
     """Ranges whose strings all repeat, and the first of each kind of range that may hold some more."""
-    shared = ranked.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
-    met = materialise(ranked.join(shared, "core", "left_semi"), "repeats")
-    kinds = met.groupBy("core", "whole").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "place", "start", "stop")).alias("one")
+    # Both aggregates are written first: adaptive execution splits a hot rank only in joins of plain tables.
+    differ = (F.min("whole") != F.max("whole")).alias("mixed")
+    shared = ranked.groupBy("core").agg(F.count(F.lit(1)).alias("n"), differ).where("n > 1").select("core", "mixed")
+    met = materialise(ranked.join(materialise(shared, "repeated-ranks"), "core"), "repeats")
+    kinds = materialise(
+        met.groupBy("core", "whole", "mixed").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "place", "start", "stop")).alias("one")
+        ),
+        "repeat-kinds",
     )
     repeated = met.join(kinds.where("n > 1").select("core", "whole", "one"), ["core", "whole"])
     if keep_first:
         repeated = repeated.where(F.struct("row", "place", "start", "stop") != F.col("one"))
-    mixed = met.groupBy("core").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a <> b").select("core")
-    return repeated.select("row", "start", "stop"), kinds.join(mixed, "core", "left_semi").select("one.*", "core")
+    return repeated.select("row", "start", "stop"), kinds.where("mixed").select("one.*", "core")
 
 
 def _merged(pairs: list[dict], size: int, data: bytes, whole_characters: bool) -> list[list[int]]:
