@@ -11,9 +11,13 @@ from orderlens.runtime import cut_lineage
 from orderlens.sources.tables import read_tables
 
 
-def tables(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+#: Session setting that names the format of the raw tables: ``parquet`` (if unset) or ``csv``.
+INPUT_FORMAT = "spark.orderlens.input.format"
+
+
+def tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The six raw tables of ``source_dir``, conformed to their declared schemas."""
-    return read_tables(spark, source_dir, fmt)
+    return read_tables(spark, source_dir, spark.conf.get(INPUT_FORMAT, "parquet"))
 
 
 def master(spark: SparkSession, source_dir: str, materialise: bool = False) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import customers
 from orderlens.plans.common import master, tables, write_table
-from orderlens.runtime import cut_lineage, output_dir
+from orderlens.runtime import cut_lineage, finish_run, output_dir
 
 # percentile_approx accuracy for the approximate scores: rank error below n / 10,000.
 APPROX_ACCURACY = 10_000
@@ -27,7 +27,7 @@ def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def rfm_segments(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Score and segment every customer and write the table."""
     path = output_dir(spark, "rfm_segments", out)
-    return write_table(customers.rfm_segments(master(spark, source_dir)), path)
+    return finish_run(write_table(customers.rfm_segments(master(spark, source_dir)), path), path)
 
 
 def approx_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def approx_cohort_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Cohort sizes and retention by month offset, written as a long table."""
     path = output_dir(spark, "cohort_retention", out)
-    return write_table(customers.cohort_retention(customers.cohort_counts(master(spark, source_dir))), path)
+    return finish_run(write_table(customers.cohort_retention(customers.cohort_counts(master(spark, source_dir))), path), path)
 
 
 def cohort_retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import facts, reports, series
 from orderlens.plans.common import master, tables, write_table
-from orderlens.runtime import cut_lineage, output_dir
+from orderlens.runtime import cut_lineage, finish_run, output_dir
 
 
 def master_table(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Build the item-level fact table from the raw tables and write it."""
     path = output_dir(spark, "master_table", out)
-    return write_table(master(spark, source_dir), path)
+    return finish_run(write_table(master(spark, source_dir), path), path)
 
 
 def order_payments_total(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -131,4 +131,4 @@ def exploration_report(spark: SparkSession, source_dir: str, out: str | None = N
     }
     for name, df in outputs.items():
         write_table(df, f"{root}/{name}")
-    return write_table(reports.master_overview(fact), f"{root}/master_overview")
+    return finish_run(write_table(reports.master_overview(fact), f"{root}/master_overview"), root)

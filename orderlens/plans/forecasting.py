@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import evaluation, models, stats
 from orderlens.plans.common import features, write_table
-from orderlens.runtime import output_dir
+from orderlens.runtime import finish_run, output_dir
 
 FOLDS = 5
 HOLDOUT_DAYS = 90
@@ -116,7 +116,7 @@ def regressor_cv_summary(spark: SparkSession, source_dir: str, out: str | None =
     root = output_dir(spark, "regressor_cv_summary", out)
     found = _fold_metrics(features(spark, source_dir))
     written = {name: write_table(m, f"{root}/cv_metrics_{name}") for name, m in found.items()}
-    return write_table(regressor_summary_of(written), f"{root}/regressor_cv_summary")
+    return finish_run(write_table(regressor_summary_of(written), f"{root}/regressor_cv_summary"), root)
 
 
 def model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,4 +144,4 @@ def forecast_backtest(spark: SparkSession, source_dir: str, out: str | None = No
     write_table(models.feature_importance(forest, spark, top=15), f"{root}/feature_importance")
     resid = write_table(models.in_sample_residuals(forest, fm), f"{root}/residuals")
     write_table(stats.histogram(resid, "residual", 50), f"{root}/residual_histogram")
-    return write_table(model_comparison_of(fm, fold_metrics), f"{root}/model_comparison")
+    return finish_run(write_table(model_comparison_of(fm, fold_metrics), f"{root}/model_comparison"), root)

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans.common import write_table
-from orderlens.runtime import cut_lineage, output_dir
+from orderlens.plans.common import INPUT_FORMAT, write_table
+from orderlens.runtime import cut_lineage, finish_run, output_dir
 from orderlens.sources.tables import TABLE_NAMES, read_table, table_path
 
 # Columns that must be present for a row to be usable, per table, in the order checked.
@@ -56,11 +56,15 @@ def ingest_table(df: DataFrame, table: str, out: str) -> DataFrame:
     )
 
 
-def ingest_raw_tables(spark: SparkSession, source_dir: str, out: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """Ingest all six raw tables of ``source_dir``; returns one summary row per table."""
+def ingest_raw_tables(spark: SparkSession, source_dir: str, out: str | None = None, fmt: str | None = None) -> DataFrame:
+    """Ingest all six raw tables of ``source_dir``; returns one summary row per table.
+
+    ``fmt`` is by default the session's input format.
+    """
+    fmt = fmt or spark.conf.get(INPUT_FORMAT, "parquet")
     root = output_dir(spark, "ingest_raw_tables", out)
     summaries = [ingest_table(read_table(spark, table_path(source_dir, t, fmt), t, fmt), t, root) for t in TABLE_NAMES]
     result = summaries[0]
     for s in summaries[1:]:
         result = result.unionByName(s)
-    return write_table(result.coalesce(1), f"{root}/summary")
+    return finish_run(write_table(result.coalesce(1), f"{root}/summary"), root)

@@ -11,13 +11,13 @@ from orderlens.operators.features import FEATURE_COLS, TARGET_COL
 from orderlens.functions.metrics import pearson
 from orderlens.plans.common import daily, master, write_table
 from orderlens.plans.common import features as checkpointed_features
-from orderlens.runtime import cut_lineage, output_dir
+from orderlens.runtime import cut_lineage, finish_run, output_dir
 
 
 def daily_series(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Build the gap-free daily revenue series and write it."""
     path = output_dir(spark, "daily_series", out)
-    return write_table(daily(spark, source_dir), path)
+    return finish_run(write_table(daily(spark, source_dir), path), path)
 
 
 def daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def daily_series_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_series_by_category(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Gap-filled daily revenue per product category, each over its own first to last day; written."""
     root = output_dir(spark, "daily_series_by_category", out)
-    return write_table(series.daily_series(master(spark, source_dir), keys=["category_en"]), f"{root}/daily_series_by_category")
+    return finish_run(write_table(series.daily_series(master(spark, source_dir), keys=["category_en"]), f"{root}/daily_series_by_category"), root)
 
 
 def lag_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def holiday_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
     """Build the model input table (warm-up dropped) and write it."""
     path = output_dir(spark, "feature_matrix", out)
-    return write_table(features.feature_matrix(daily(spark, source_dir)), path)
+    return finish_run(write_table(features.feature_matrix(daily(spark, source_dir)), path), path)
 
 
 def feature_matrix_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,4 +148,4 @@ def feature_segment_report(spark: SparkSession, source_dir: str, out: str | None
     }
     for name, df in outputs.items():
         write_table(df, f"{root}/{name}")
-    return write_table(target_correlation_of(fm), f"{root}/target_correlation")
+    return finish_run(write_table(target_correlation_of(fm), f"{root}/target_correlation"), root)

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,6 +47,23 @@ def output_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     return f"{root}/run-{uuid.uuid4().hex}"
 
 
+def finish_run(result: DataFrame, run_dir: str) -> DataFrame:
+    """List ``run_dir`` beside it as a finished run, and return ``result``.
+
+    Call it after a run's last table is committed; a stopped run is never listed.
+    """
+    base = run_dir.rpartition("/")[0]
+    row = result.sparkSession.range(1).select(F.lit(run_dir).alias("run_dir"), F.current_timestamp().alias("finished_at"))
+    row.coalesce(1).write.mode("append").parquet(f"{base}/finished-runs")
+    return result
+
+
+def latest_run(spark: SparkSession, base: str) -> str:
+    """The folder of the last finished run that wrote under ``base``."""
+    runs = spark.read.parquet(f"{base.rstrip('/')}/finished-runs")
+    return runs.agg(F.max_by("run_dir", "finished_at")).first()[0]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it.
 

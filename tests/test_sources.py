@@ -57,3 +57,29 @@ def test_csv_tables_build_the_same_fact_table(spark, data_dir):
     a, b = build_master(parquet), build_master(csv)
     assert a.count() == b.count() > 0
     assert a.exceptAll(b).count() == 0
+
+
+def test_jobs_read_csv_and_the_latest_ingested_tables(spark, data_dir):
+    """A job gives the same series from Parquet, from CSV, and from the last run that ingested the CSV to its end."""
+    from orderlens.plans import ingest, series_features
+    from orderlens.plans.common import INPUT_FORMAT
+    from orderlens.runtime import latest_run, output_dir
+    from orderlens.sources.tables import TABLE_NAMES, read_tables
+
+    source, folder = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="orderlens-csv-jobs-")
+    for t, df in read_tables(spark, source).items():
+        df.write.option("header", True).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(f"{folder}/{t}.csv")
+    expected = series_features.daily_series(spark, source).collect()
+    out = f"{folder}/out"
+    spark.conf.set(INPUT_FORMAT, "csv")
+    try:
+        assert series_features.daily_series(spark, folder).collect() == expected
+        ingest.ingest_raw_tables(spark, folder, out=out)
+        ingest.ingest_raw_tables(spark, folder, out=out)
+    finally:
+        spark.conf.unset(INPUT_FORMAT)
+    finished = latest_run(spark, out)
+    stopped = output_dir(spark, "ingest_raw_tables", out)  # a later run that ended after its first table
+    spark.range(1).write.parquet(f"{stopped}/clean/{TABLE_NAMES[0]}.parquet")
+    assert latest_run(spark, out) == finished
+    assert series_features.daily_series(spark, f"{finished}/clean").orderBy("date").collect() == sorted(expected)
