@@ -8,10 +8,10 @@ since are skipped. Decoding concatenates vocabulary strings.
 
 from __future__ import annotations
 
-import heapq
 import json
 from array import array
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
 import regex
@@ -78,9 +78,10 @@ class BytePairs(PieceIds):
         vocab, letters = model["vocab"], byte_letters()
         self.single = [vocab[letters[b]] for b in range(256)]
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-        self.ranks, self.joined = {}, []  # rank by (left << 32 | right), and the symbol that each rank makes
+        # Rank by left and right symbol, and the symbol that each rank makes.
+        self.ranks, self.joined = [{} for _ in range(max(vocab.values()) + 1)], []
         for a, b in pairs:
-            self.ranks[vocab[a] << 32 | vocab[b]] = len(self.joined)
+            self.ranks[vocab[a]][vocab[b]] = len(self.joined)
             self.joined.append(vocab[a + b])
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.cut = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
@@ -98,26 +99,37 @@ class BytePairs(PieceIds):
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one word."""
-        symbols, rank_of, n = [self.single[b] for b in word], self.ranks.get, len(word)
+        ranks, joined, n = self.ranks, self.joined, len(word)
+        symbols = [self.single[b] for b in word]
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        # An entry is rank * n + place, so that the lowest rank and then the first place comes first.
-        pairs = enumerate(zip(symbols, symbols[1:], strict=False))
-        queue = [rank * n + i for i, (a, b) in pairs if (rank := rank_of(a << 32 | b)) is not None]
-        heapq.heapify(queue)
+        # An entry is a rank and a place, so that the lowest rank and then the first place comes first.
+        # The last entry made for a place is the one that holds; -1 if its pair can't merge.
+        bits = n.bit_length()
+        place, holds, queue = (1 << bits) - 1, [-1] * n, []
+        for i, (a, b) in enumerate(zip(symbols, symbols[1:], strict=False)):
+            if (rank := ranks[a].get(b)) is not None:
+                holds[i] = entry = rank << bits | i
+                queue.append(entry)
+        heapify(queue)
         while queue:
-            rank, i = divmod(heapq.heappop(queue), n)
-            j = after[i]
-            if j >= n or symbols[i] < 0 or rank_of(symbols[i] << 32 | symbols[j]) != rank:
+            entry = heappop(queue)
+            i = entry & place
+            if holds[i] != entry:
                 continue
-            symbols[i] = joined = self.joined[rank]
-            symbols[j] = -1
+            j = after[i]
+            symbols[i] = symbol = joined[entry >> bits]
+            symbols[j] = holds[i] = holds[j] = -1
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (rank := rank_of(joined << 32 | symbols[k])) is not None:
-                    heapq.heappush(queue, rank * n + i)
-            if (h := before[i]) >= 0 and (rank := rank_of(symbols[h] << 32 | joined)) is not None:
-                heapq.heappush(queue, rank * n + h)
+                if (rank := ranks[symbol].get(symbols[k])) is not None:
+                    holds[i] = entry = rank << bits | i
+                    heappush(queue, entry)
+            if (h := before[i]) >= 0:
+                holds[h] = -1
+                if (rank := ranks[symbols[h]].get(symbol)) is not None:
+                    holds[h] = entry = rank << bits | h
+                    heappush(queue, entry)
         return [s for s in symbols if s >= 0]
 
     def word_ids(self, word: str) -> bytes:
