@@ -188,6 +188,6 @@ def decode(df: DataFrame, ids: Column, tokenizer_file: str) -> Column:
     @F.arrow_udf("string")
     def run(lists: pa.Array) -> pa.Array:
         encoder = _encoder(shared.value)
-        return pa.array([encoder.decode(x.values.to_pylist()) if x.is_valid else None for x in lists], pa.string())
+        return pa.array([encoder.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists], pa.string())
 
     return run(ids)
