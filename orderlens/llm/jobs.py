@@ -107,7 +107,7 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     measured = materialise(quality.measure(docs, ["doc_id", "lang"]), "quality")
     labels = _read(spark, source_dir, "labels").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    labelled = measured.where(~failed).join(labels, "doc_id")
+    labelled = measured.where(~failed).join(labels, "doc_id", "left")
     cutoffs = quality.safe_cutoffs(labelled, "lang", "good")
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -1,18 +1,27 @@
 """Quality rules whose cutoffs keep a stated promise towards good documents.
 
 Each document has a few signals of junk: the share of symbol characters, of
-repeated lines and of repeated passages. A rule rejects documents of one stratum
-(language) above a cutoff. A cutoff may be used only if labelled documents show, by
-an exact binomial test, that it rejects at most ``max_rejected`` of the good ones.
-All cutoffs tried in all strata share one error probability (Bonferroni), so that
-with probability 1 - ``error`` no rule breaks the promise. Among the cutoffs that
-pass, the one that best parts bad from good is taken; without one, the rule is off.
+repeated lines and of repeated passages. A stratum (language) has one rule: cutoffs
+for some signals, of which a document may exceed none. A rule may be used only if
+labelled documents show, by an exact binomial test, that it rejects at most
+``max_rejected`` of the good ones. With probability 1 - ``error`` no stratum's rule
+breaks the promise.
+
+Rules are tried from the loosest to the strictest, up to the first that fails, so
+they need not share the error probability. Only bad documents decide which signal
+comes first. A stratum that is through leaves its share to the others (Holm); when
+all are through, the next signal is added. A part of ``error`` is spared for trying
+every possible rule, so that strata with many labels don't depend on the sequence.
+Among the rules that pass, the one that best parts bad from good is taken.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from bisect import bisect_right
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +32,8 @@ WINDOW = 8
 #: Junk signals, each a share from 0 to 1.
 SIGNALS = ("symbol_share", "line_share", "repeat_share")
 CUTOFFS = (0.01, 0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7)
+#: Part of the error probability that is spared for trying all rules.
+SPARED = 0.1
 
 
 def _share(part: str, whole: str) -> Column:
@@ -94,31 +105,71 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return total
 
 
+def _stricter(caught: np.ndarray, rule: tuple[int, ...]) -> list[tuple[int, ...]]:
+    """``rule`` with falling cutoffs for one more signal, as far as they catch more bad documents."""
+    def lowered(signal: int, at: int) -> tuple[int, ...]:
+        return (*rule[:signal], at, *rule[signal + 1 :])
+
+    unused = [k for k, at in enumerate(rule) if at == len(CUTOFFS)]
+    signal = max(unused, key=lambda k: caught[lowered(k, 0)])
+    steps = [rule]
+    for at in reversed(range(len(CUTOFFS))):
+        if caught[lowered(signal, at)] > caught[steps[-1]]:
+            steps.append(lowered(signal, at))
+    return steps[1:]
+
+
 def safe_cutoffs(
     labelled: DataFrame, stratum: str, good: str, max_rejected: float = 0.01, error: float = 0.05
 ) -> dict[tuple[str | None, str], float]:
     """Cutoff by stratum and signal, from signals of ``labelled`` with a boolean column ``good``.
 
-    Only sums by stratum reach the driver. Rows with a null label don't count.
+    Only counts by stratum and exceeded cutoffs reach the driver. Rows with a null
+    label don't count, but make their stratum known: strata with too few good
+    documents for any promise have no cutoff, and a warning names them.
     """
-    sums = [F.sum((F.col(s) > c).cast("long")).alias(f"{s}_{i}") for s in SIGNALS for i, c in enumerate(CUTOFFS)]
-    table = labelled.where(F.col(good).isNotNull()).groupBy(stratum, good).agg(F.count(F.lit(1)).alias("n"), *sums).collect()
-    by = {(r[stratum], r[good]): r for r in table}
-    strata = sorted({r[stratum] for r in table}, key=str)
-    tests = max(1, len(strata) * len(SIGNALS) * len(CUTOFFS))
-    limit, out = max_rejected / len(SIGNALS), {}
-    for name in strata:
-        right, wrong = by.get((name, True)), by.get((name, False))
-        if not right or not wrong:
-            continue
-        for signal in SIGNALS:
-            gains = []
-            for i, cutoff in enumerate(CUTOFFS):
-                lost, caught = right[f"{signal}_{i}"], wrong[f"{signal}_{i}"]
-                if binomial_tail(lost, right["n"], limit) <= error / tests:
-                    gains.append((caught / wrong["n"] - lost / right["n"], cutoff))
-            if gains and max(gains)[0] > 0:
-                out[name, signal] = max(gains)[1]
+    exceeded = [sum((F.col(s) > c).cast("int") for c in CUTOFFS).alias(f"exceeded_{s}") for s in SIGNALS]
+    rows = labelled.groupBy(F.col(stratum), F.col(good), *exceeded).agg(F.count(F.lit(1))).collect()
+    size = (len(CUTOFFS) + 1,) * len(SIGNALS)
+    # A rule is a place in these arrays: the number of each signal's cutoff, the last one for none.
+    lost, caught = ({r[0]: np.zeros(size, np.int64) for r in rows} for _ in range(2))
+    for name, is_good, *at, n in rows:
+        if is_good is not None:
+            (lost if is_good else caught)[name][tuple(at)] += n
+    n_good, n_bad = ({name: int(t.sum()) for name, t in tables.items()} for tables in (lost, caught))
+    for tables in (lost, caught):
+        for name, table in tables.items():
+            kept = table
+            for axis in range(len(SIGNALS)):
+                kept = kept.cumsum(axis)
+            tables[name] = table.sum() - kept
+
+    in_turn = (1 - SPARED) * error
+    none = tuple(n - 1 for n in size)
+    passed = {name: [none] for name, n in n_good.items() if (1 - max_rejected) ** n <= in_turn}
+    if few := {name: n for name, n in n_good.items() if name not in passed}:
+        logging.getLogger(__name__).warning("No quality rule for lack of good labelled documents: %s", few)
+    for _ in SIGNALS:
+        waiting = {name: _stricter(caught[name], rules[-1]) for name, rules in passed.items()}
+        while waiting:
+            share = in_turn / len(waiting)
+            for name, steps in waiting.items():
+                while steps and binomial_tail(int(lost[name][steps[0]]), n_good[name], max_rejected) <= share:
+                    passed[name].append(steps.pop(0))
+            if all(waiting.values()):
+                break
+            waiting = {name: steps for name, steps in waiting.items() if steps}
+        if waiting:
+            break
+
+    out = {}
+    for name, rules in passed.items():
+        share = SPARED * error / (len(passed) * math.prod(size))
+        usable = lost[name] < bisect_right(range(n_good[name]), share, key=lambda k: binomial_tail(k, n_good[name], max_rejected))
+        usable[tuple(zip(*rules, strict=True))] = True
+        gain = caught[name] * n_good[name] - lost[name] * n_bad[name]
+        best = max(map(tuple, np.argwhere(usable)), key=lambda rule: (gain[rule], sum(rule)))
+        out |= {(name, signal): CUTOFFS[at] for signal, at in zip(SIGNALS, best, strict=True) if at < len(CUTOFFS)}
     return out
 
 

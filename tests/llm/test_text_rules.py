@@ -43,6 +43,25 @@ def test_binomial_tail_and_certified_cutoffs(spark):
     assert table.where(~quality.passes(cutoffs, "lang")).count() == 50
 
 
+def test_few_labels_are_enough_for_a_rule(spark, caplog):
+    """Good documents repeat lines as often as bad ones, which only symbols tell apart."""
+    n_good = {"aa": 2000, "bb": 490, "cc": 480, "dd": 310, "ee": 200}
+    rows = [(lang, True, 0.0, 0.3 * (k % 20 == 0), 0.0) for lang, n in n_good.items() for k in range(n)]
+    rows += [(lang, False, (0.08, 0.12, 0.35)[k % 3], 0.3 * (k % 20 == 0), 0.0) for lang in n_good for k in range(30)]
+    rows += [("ff", None, 0.0, 0.0, 0.0)]
+    table = spark.createDataFrame(rows, "lang string, good boolean, symbol_share double, line_share double, repeat_share double")
+    cutoffs = quality.safe_cutoffs(table, "lang", "good")
+    assert cutoffs == {(lang, "symbol_share"): 0.05 for lang in ("aa", "bb", "cc", "dd")}
+    assert "'ee': 200" in caplog.text and "'ff': 0" in caplog.text and "'dd'" not in caplog.text
+
+
+def test_a_signal_that_fails_leaves_the_others_to_many_labels(spark):
+    rows = [("aa", True, 0.0, 0.6 * (k % 2), 0.0) for k in range(2000)]
+    rows += [("aa", False, 0.6 * (k % 2), 0.6, 0.0) for k in range(60)]
+    table = spark.createDataFrame(rows, "lang string, good boolean, symbol_share double, line_share double, repeat_share double")
+    assert quality.safe_cutoffs(table, "lang", "good") == {("aa", "symbol_share"): 0.5}
+
+
 def test_license_notices(spark):
     texts = [*ODD, prose(1, 70) + "\nReleased under the MIT License.\n" + prose(2, 30), "licensed under CC BY-NC 4.0", "a license to test"]
     got = licenses.find_licenses(documents(spark, texts), licenses.notices(spark)).collect()
