@@ -15,6 +15,8 @@ from orderlens.llm.frames import bound_batches, materialise
 
 #: Least language score of a document that stays.
 MIN_LANGUAGE_SCORE = 0.5
+#: Least length of a repeated passage that goes: over 50 words.
+MIN_REPEATED_WORDS = 51
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str
 
 def without_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those with nothing else go."""
-    cut = repeats.remove_repeats(docs, whole_characters=True, keep_first=True)
+    cut = repeats.remove_repeats(docs, keep_first=True, min_words=MIN_REPEATED_WORDS)
     kept = cut.where("n_bytes = 0 OR length(kept) > 0").withColumn("text", F.col("kept").cast("string"))
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 

@@ -63,6 +63,21 @@ def words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return spans(prefix(data), starts, ends), starts, ends
 
 
+def written_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and start of each word of UTF-8 ``text`` as it is written, punctuation included.
+
+    Words stand between ASCII white space or control characters. Chinese and
+    Japanese don't part words, so each of their characters begins one.
+    """
+    data = np.frombuffer(text, np.uint8)
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = data > 32
+    stops = np.flatnonzero(inside[:-1] & ~inside[1:])
+    starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | ((data >= 0xE3) & (data <= 0xE9))))
+    ends = np.minimum(stops[np.searchsorted(stops, starts, "right")], np.append(starts[1:], len(data))[: len(starts)])
+    return spans(prefix(data), starts, ends), starts
+
+
 def shingles(word_hashes: np.ndarray, n: int) -> np.ndarray:
     """Hash of every run of ``n`` words; none if there are fewer words."""
     count = len(word_hashes) - n + 1

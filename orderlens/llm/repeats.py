@@ -15,6 +15,9 @@ repeat, by ranking them at growing lengths:
    share and then by all they cover; blocks at the very edge are ranked string by
    string.
 
+Passages can also be measured in words. Each word then stands for the eight bytes
+of its hash, and the search runs over those.
+
 Ranks are pairs of 64-bit hashes. Counting is by aggregation with partial sums and
 by joins that adaptive execution can split, so a passage that a third of all
 documents share does not gather in one task.
@@ -28,12 +31,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from orderlens.llm import hashing
 from orderlens.llm.frames import materialise, numbered
 
 CORE = 81
 BLOCK = 16
+#: Bytes that stand for a word.
+WORD = 8
 #: Strings whose anchors are searched at a time; bounds the memory for a long text.
 SEGMENT = 1 << 18
 _PLACE = np.uint64((1 << 20) - 1)
@@ -160,7 +166,19 @@ def _merged(pairs: list[dict], size: int, data: bytes, whole_characters: bool) -
     return [s for s in out if s[0] < s[1]]
 
 
-def _cut(size: int, whole_characters: bool):
+@F.arrow_udf(BinaryType())
+def _word_codes(texts: pa.Array) -> pa.Array:
+    return pa.array([hashing.written_words(text.as_py())[0].tobytes() for text in texts], pa.binary())
+
+
+def _merged_words(pairs: list[dict], size: int, data: bytes) -> list[list[int]]:
+    """Byte ranges of ``data`` for ranges of word codes: whole words with the white space after them."""
+    starts = [0, *hashing.written_words(data)[1][1:].tolist(), len(data)]
+    words = [(-(-a // WORD), b // WORD) for a, b in _merged(pairs, size, b"", False)]
+    return [[starts[a], starts[b]] for a, b in words]
+
+
+def _cut(size: int, whole_characters: bool, in_words: bool):
     span = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
     result = pa.struct([("n_bytes", pa.int64()), ("spans", pa.list_(span)), ("kept", pa.binary())])
 
@@ -169,7 +187,12 @@ def _cut(size: int, whole_characters: bool):
         out = []
         for text, pairs in zip(texts, found.to_pylist(), strict=True):
             data = text.as_py()
-            gone = _merged(pairs, size, data, whole_characters) if pairs else []
+            if not pairs:
+                gone = []
+            elif in_words:
+                gone = _merged_words(pairs, size, data)
+            else:
+                gone = _merged(pairs, size, data, whole_characters)
             edges = [0, *(x for s in gone for x in s), len(data)]
             kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)) if gone else data
             out.append({"n_bytes": len(data), "spans": [{"start": a, "stop": b} for a, b in gone], "kept": kept})
@@ -185,6 +208,7 @@ def remove_repeats(
     text_col: str = "text",
     whole_characters: bool = False,
     keep_first: bool = False,
+    min_words: int | None = None,
 ) -> DataFrame:
     """``docs`` without ``text_col``, plus ``n_bytes``, ``spans`` (removed byte ranges) and ``kept`` (binary).
 
@@ -194,18 +218,26 @@ def remove_repeats(
     With ``whole_characters`` a span's ends move inwards to the next whole
     character, so that ``kept`` stays valid UTF-8.
 
-    Null and empty texts have no bytes. Texts shorter than ``min_bytes`` stay
+    With ``min_words`` a passage counts from so many words on, however many bytes
+    they have, and ``min_bytes`` has no effect. White space may differ between its
+    places; whole words go, with the white space after them.
+
+    Null and empty texts have no bytes. Texts shorter than a passage stay
     whole. Rows with null or repeated ids count as texts of their own. Columns of
     ``docs`` named like the three results are replaced.
     """
-    if min_bytes < 2 * CORE:
-        raise ValueError(f"min_bytes must be at least {2 * CORE}")
+    size = min_bytes if min_words is None else min_words * WORD
+    if size < 2 * CORE:
+        raise ValueError(f"min_bytes must be at least {2 * CORE}, min_words {-(-2 * CORE // WORD)}")
     docs, row = numbered(docs, id_col)
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    long_texts = docs.select(F.col(row).alias("row"), data.alias("data")).where(F.length("data") >= min_bytes)
-    whole, still_open = _split(long_texts.mapInArrow(_rank_anchors(min_bytes), _RANKED), keep_first)
+    if min_words is None:
+        long_texts = docs.select(F.col(row).alias("row"), data.alias("data")).where(F.length("data") >= size)
+    else:
+        long_texts = docs.where(F.length(data) >= min_words).select(F.col(row).alias("row"), _word_codes(data).alias("data"))
+    whole, still_open = _split(long_texts.mapInArrow(_rank_anchors(size), _RANKED), keep_first)
 
-    piece = F.substring(F.col("data"), F.col("start") + 1 - F.col("from"), F.col("stop") - F.col("start") - 1 + min_bytes)
+    piece = F.substring(F.col("data"), F.col("start") + 1 - F.col("from"), F.col("stop") - F.col("start") - 1 + size)
     places = still_open.groupBy("row").agg(F.collect_list(F.struct("place", "start", "stop", "core")).alias("places"))
     pieces = materialise(
         long_texts.join(places.hint("shuffle_hash"), "row")
@@ -213,7 +245,7 @@ def remove_repeats(
         .select("row", "place", "start", "stop", "core", piece.alias("piece")),
         "repeat-edges",
     )
-    blocks, edges = _split(pieces.mapInArrow(_rank_blocks(min_bytes, BLOCK), _RANKED), keep_first)
+    blocks, edges = _split(pieces.mapInArrow(_rank_blocks(size, BLOCK), _RANKED), keep_first)
     inside = (F.col("e.start") >= F.col("p.start")) & (F.col("e.stop") <= F.col("p.stop"))
     edge_pieces = (
         edges.alias("e")
@@ -221,13 +253,13 @@ def remove_repeats(
         .select("e.row", "e.place", "e.start", "e.stop", "e.core", F.col("p.piece").alias("data"), F.col("p.start").alias("from"))
         .select("row", "place", "start", "stop", "core", piece.alias("piece"))
     )
-    strings, _ = _split(edge_pieces.mapInArrow(_rank_blocks(min_bytes, 1), _RANKED), keep_first)
+    strings, _ = _split(edge_pieces.mapInArrow(_rank_blocks(size, 1), _RANKED), keep_first)
 
     found = whole.union(blocks).union(strings).groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("pairs"))
     results = {"n_bytes", "spans", "kept"}
     rest = [c for c in docs.columns if c.lower() not in results | {row.lower(), text_col.lower()}]
     keyed = docs.select(F.col(row).alias("row"), F.struct(*rest).alias("rest"), data.alias("data"))
-    cut = _cut(min_bytes, whole_characters)
+    cut = _cut(size, whole_characters, min_words is not None)
     return (
         keyed.join(found.hint("shuffle_hash"), "row", "left")
         .select("rest", cut("data", "pairs").alias("cut"))

@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+import corpus_pipeline
 from orderlens.llm import decontaminate, jaccard_join, repeats
 from tests.llm.samples import ODD, documents, prose
 
@@ -39,6 +42,39 @@ def test_first_place_stays_and_rows_without_ids_count(spark):
     assert repeats.remove_repeats(documents(spark, [text]).limit(0), 200).count() == 0
 
 
+def test_repeated_words_equal_brute_force(spark):
+    passage, size = prose(30, 70).split(), 51
+    unparted = "".join(chr(0x4E00 + 7 * k) for k in range(60))
+    texts = [
+        *ODD,
+        " ".join([prose(31, 40), *passage, prose(32, 9)]),
+        prose(33, 30) + " é\n" + "\n ".join(passage[5:56]) + "\t" + prose(34, 20),
+        " ".join([*passage[:50], prose(35, 60)]),
+        " ".join(["a b c"] * 30),
+        prose(36, 51) + "\n",
+        " " + prose(36, 51),
+        unparted + " " + prose(37, 5),
+        prose(38, 5) + " " + unparted,
+    ]
+    split = [[w for part in (t or "").split() for w in (part if part in unparted else [part])] for t in texts]
+    seen = Counter(tuple(t[i : i + size]) for t in split for i in range(len(t) - size + 1))
+    got = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_repeats(documents(spark, texts), min_words=size).collect()}
+    for k, t in enumerate(split):
+        gone = {i + j for i in range(len(t) - size + 1) if seen[tuple(t[i : i + size])] > 1 for j in range(size)}
+        assert got[k].split() == [w for i, w in enumerate(t) if i not in gone] if gone else got[k] == (texts[k] or ""), k
+
+
+def test_pipeline_cuts_repeats_by_words(spark):
+    """Passages of 60 and 50 words, both under 400 bytes."""
+    long, short = prose(40, 60, "abde"), prose(41, 50, "abde")
+    assert len(long) < 400
+    texts = [f"{prose(42, 80)} {long}", f"{prose(43, 80)} {long} {prose(44, 9)}", f"{prose(45, 80)} {short}", f"{prose(46, 80)} {short}", long, None]
+    docs = documents(spark, texts).withColumn("n_chars", F.length("text"))
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    want = {0: texts[0], 1: f"{prose(43, 80)} {prose(44, 9)}", 2: texts[2], 3: texts[3], 5: ""}
+    assert got == {k: (t, len(t)) for k, t in want.items()}
+
+
 def test_classes_and_links_equal_brute_force(spark):
     words = prose(10, 200).split()
     near = [" ".join([*words[:k], "changed", *words[k + 1 :]]) for k in (20, 60, 100, 140)]
