@@ -8,6 +8,8 @@ have one shingle, a quarter of each window around it: they are missed with a
 probability of 0.75 ** 32, about 0.0001. What met is then checked exactly: the share
 of the template's shingles that stand close together in the document.
 
+Notices of fewer than five words, such as an SPDX tag, are looked up word by word.
+
 Bands can agree only in windows with a shingle of some template, so other windows
 are passed over before hashing.
 """
@@ -23,6 +25,7 @@ BANDS = 32
 
 #: Usual wording of public license notices, by SPDX name.
 NOTICES = [
+    ("AGPL-3.0", "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
@@ -30,12 +33,19 @@ NOTICES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("GPL-2.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("LGPL-2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    ("LGPL-3.0", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+NOTICES += [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in NOTICES})]
 
 
 def shingles(text: Column) -> Column:
@@ -58,6 +68,21 @@ def _bands(window: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), band)
 
 
+def _plain(text: Column) -> Column:
+    """The words of ``text`` in small letters, with one blank around each."""
+    return F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " ")), F.lit(" "))
+
+
+def _short_notices(docs: DataFrame, templates: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, license, notice, best) of the first place of each notice that is too short for a shingle."""
+    short = templates.withColumn("words", _plain(F.col("notice"))).where((F.size(shingles(F.col("notice"))) == 0) & (F.trim("words") != ""))
+    texts = docs.select(F.col(id_col).alias("id"), _plain(F.coalesce(text_col, F.lit(""))).alias("plain"))
+    before = F.expr("left(plain, instr(plain, words) - 1)")
+    place = F.length(before) - F.length(F.translate(before, " ", ""))
+    best = F.struct(F.lit(1.0).alias("containment"), (-place).alias("place")).alias("best")
+    return texts.join(F.broadcast(short), F.contains("plain", "words")).select("id", "license", "notice", best)
+
+
 def notices(spark: SparkSession) -> DataFrame:
     """(license, notice) of the built-in templates."""
     return spark.createDataFrame(NOTICES, "license string, notice string")
@@ -72,8 +97,8 @@ def find_licenses(
     of the query. Each notice of a document is reported once, at the best match: the
     number of the word where its stretch begins, and the share of its shingles there.
 
-    Case and punctuation don't count. Null, empty and short texts, and notices of
-    fewer than five words, match nothing. Repeated rows are reported once.
+    Case and punctuation don't count. Null and empty texts and notices match nothing.
+    Notices of fewer than five words must be there in full. Repeated rows are reported once.
     """
     known = templates.dropDuplicates(["license", "notice"]).withColumn("shingles", shingles(F.col("notice"))).where(F.size("shingles") > 0)
     seeds = [r[0] for r in known.select(F.explode("shingles")).distinct().collect()]
@@ -99,6 +124,7 @@ def find_licenses(
     near = F.slice("shingles", first + 1, 2 * size + WINDOW)
     share = F.size(F.array_intersect("template", near)) / F.size(F.array_distinct("template"))
     place = first + F.array_min(F.filter(F.transform("template", lambda s: F.array_position(near, s)), lambda p: p > 0)).cast("int") - 1
-    best = F.max(F.struct(share.alias("containment"), (-place).alias("place"))).alias("best")
-    found = pairs.groupBy("id", "license", "notice").agg(best).where(F.col("best.containment") >= containment)
+    best = F.struct(share.alias("containment"), (-place).alias("place")).alias("best")
+    matches = pairs.select("id", "license", "notice", best).union(_short_notices(docs, templates, id_col, text_col))
+    found = matches.groupBy("id", "license", "notice").agg(F.max("best").alias("best")).where(F.col("best.containment") >= containment)
     return found.select(F.col("id").alias(id_col), "license", "notice", (-F.col("best.place")).alias("place"), "best.containment")

@@ -68,6 +68,17 @@ def test_license_notices(spark):
     assert {(r.doc_id - len(ODD), r.license, r.place, r.containment) for r in got} == {(0, "MIT", 70, 1.0), (1, "CC-BY-NC-4.0", 0, 1.0)}
 
 
+def test_each_notice_shows_its_own_license(spark):
+    texts = [f"// {notice}\n{prose(k, 20)}" for k, (_, notice) in enumerate(licenses.NOTICES)]
+    texts += [prose(90, 30) + "\n# SPDX-License-Identifier: MIT", "SPDX-License-Identifier: mitten"]
+    got = defaultdict(set)
+    for r in licenses.find_licenses(documents(spark, texts), licenses.notices(spark)).collect():
+        got[r.doc_id].add((r.license, r.place))
+    want = [name for name, _ in licenses.NOTICES]
+    assert {"AGPL-3.0", "CC0-1.0", "ISC", "LGPL-3.0", "Unlicense"} <= set(want)
+    assert got == {k: {(name, 0)} for k, name in enumerate(want)} | {len(want): {("MIT", 30)}}
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark, tmp_path):
     texts = [*ODD, *[prose(k, 20) for k in range(300)], *["the same text again"] * 300]
     ids = [None, 1, 1, *range(3, len(texts))]
