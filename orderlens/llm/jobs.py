@@ -9,10 +9,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, chat, decontaminate, jaccard_join, language, licenses, quality, repeats, sharding, token_files
+from orderlens.llm import (
+    bpe,
+    chat,
+    chat_repair,
+    credentials,
+    decontaminate,
+    jaccard_join,
+    language,
+    licenses,
+    prefix_trie,
+    quality,
+    repeats,
+    sharding,
+    token_files,
+)
 from orderlens.llm.frames import bound_batches, materialise
 from orderlens.runtime import output_dir
 
@@ -133,3 +147,30 @@ def shard_rows(spark: SparkSession, source_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def repaired_chats(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each conversation in ``ids``, with a digest of what is left."""
+    said = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    repaired = chat_repair.repair_chats(turns, ids)
+    return repaired.withColumn("repaired_sha256", F.sha2(F.array_join(said, "\n"), 256)).drop("repaired")
+
+
+def shared_beginnings(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Trie of the beginnings that the conversations in ``ids`` share, with the bytes that sharing saves."""
+    return prefix_trie.prefix_trie(turns, ids).withColumnRenamed("saved_bytes", "saved_tokens").withColumn("depth", F.col("depth").cast("long"))
+
+
+def credential_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places of the credential parts in each document, telling ones also by themselves."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    telling = F.filter("spans", lambda s: ~s["weak"])
+    counts = [count(kind) for kind in ("assign", "access", "hex")]
+    found = credentials.find_credentials(_read(spark, source_dir, "documents"))
+    return found.select("doc_id", *counts, F.sha2(listed(telling), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
