@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 #: How byte-level tokenizers cut a text into words before merging.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Encoded pieces that a worker gathers before it forgets old ones; some 50 MB.
+#: Encoded pieces that a worker gathers before it forgets old ones; some 50 MB. More take
+#: memory and save time: new words are merged one by one.
 REMEMBERED = 200_000
 
 
@@ -36,20 +37,21 @@ class PieceIds(dict):
 
     A piece is what stands between two blanks, with the blank before it, or with the
     line end before it. A word always ends there, so pieces can be encoded by
-    themselves. When ``REMEMBERED`` pieces have gathered they become the older ones,
+    themselves. When ``remembered`` pieces have gathered they become the older ones,
     and those not used again until the next time are forgotten.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, remembered: int = REMEMBERED) -> None:
         super().__init__()
+        self.remembered = remembered
         self.older: dict[str, bytes] = {}
-        self.inner = lru_cache(maxsize=REMEMBERED // 10)(self.word_ids)  # words that no blank precedes
+        self.inner = lru_cache(maxsize=remembered // 10)(self.word_ids)  # words that no blank precedes
 
     def word_ids(self, word: str) -> bytes:
         raise NotImplementedError
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.remembered:
             self.older = dict(self)
             self.clear()
         out = self.older.get(piece)
@@ -70,8 +72,8 @@ class PieceIds(dict):
 class BytePairs(PieceIds):
     """Encoder and decoder for one tokenizer file."""
 
-    def __init__(self, definition: str):
-        super().__init__()
+    def __init__(self, definition: str, remembered: int = REMEMBERED):
+        super().__init__(remembered)
         spec = json.loads(definition)
         self.check(spec)
         model = spec["model"]
@@ -150,9 +152,9 @@ class BytePairs(PieceIds):
         return b"".join(map(self.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def _encoder(definition: str) -> BytePairs:
-    return BytePairs(definition)
+@lru_cache(maxsize=1)
+def _encoder(definition: str, remembered: int) -> BytePairs:
+    return BytePairs(definition, remembered)
 
 
 def _shared(df: DataFrame, tokenizer_file: str):
@@ -162,16 +164,17 @@ def _shared(df: DataFrame, tokenizer_file: str):
     return df.sparkSession.sparkContext.broadcast(definition)
 
 
-def encode(df: DataFrame, text: Column, tokenizer_file: str) -> Column:
+def encode(df: DataFrame, text: Column, tokenizer_file: str, remembered: int = REMEMBERED) -> Column:
     """Column of token ids (array<int>) for ``text``; null and empty texts have none.
 
+    Each Python worker remembers the ids of ``remembered`` pieces of text and up to as many older ones.
     The tokenizer file is read where the query is built and broadcast to the tasks.
     """
     shared = _shared(df, tokenizer_file)
 
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
-        encoder, ends, out = _encoder(shared.value), [0], []
+        encoder, ends, out = _encoder(shared.value, remembered), [0], []
         for text in texts:
             out.append(encoder.encode(text.as_py() or ""))
             ends.append(ends[-1] + len(out[-1]) // 4)
@@ -187,7 +190,7 @@ def decode(df: DataFrame, ids: Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("string")
     def run(lists: pa.Array) -> pa.Array:
-        encoder = _encoder(shared.value)
+        encoder = _encoder(shared.value, 0)
         return pa.array([encoder.decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists], pa.string())
 
     return run(ids)

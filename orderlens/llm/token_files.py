@@ -31,6 +31,10 @@ from orderlens.llm.frames import materialise
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
 
 
+#: Encoded pieces that a worker remembers, twice at most; some 170 MB for each time.
+REMEMBERED = 600_000
+
+
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of ``values`` (uint32)."""
     lengths = 1 + (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
@@ -57,7 +61,7 @@ class _Library(PieceIds):
     """
 
     def __init__(self, definition: str):
-        super().__init__()
+        super().__init__(REMEMBERED)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -133,7 +137,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
 
     The tokenizer must be byte-level without a normalizer. Null and empty texts
     have only the end id. Null ids come first; rows with equal ids are ordered by
-    their tokens.
+    a hash of their tokens.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -141,7 +145,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     size = max(_Library(definition).tokenizer.get_vocab_size(), end_id + 1)
     width = "<u2" if size <= 1 << 16 else "<u4"
     encode = _encode(spark.sparkContext.broadcast(definition), end_id, width)
-    encoded = materialise(docs.select(F.col(id_col).alias("doc_id"), encode(F.col(text_col)).alias("ids")), "token-ids")
+    ids = docs.select(F.col(id_col).alias("doc_id"), encode(F.col(text_col)).alias("ids"))
+    encoded = materialise(ids.withColumn("tie", F.xxhash64("ids")), "token-ids")
 
     counts = encoded.select("ids").mapInArrow(_count(width), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     by_rank = [r.id for r in sorted(counts.collect(), key=lambda r: (-r.n, r.id))]  # a row per vocabulary entry at most
@@ -150,8 +155,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     spark.createDataFrame(list(enumerate(by_rank)), "rank int, id int").coalesce(1).write.parquet(f"{path}/ranks")
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    ordered = encoded.repartitionByRange("doc_id", "ids").sortWithinPartitions("doc_id", "ids")
-    packed = ordered.mapInArrow(
+    # Range keys are sampled to the driver, so a hash stands for the tokens.
+    ordered = encoded.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie", "ids")
+    packed = ordered.select("doc_id", "ids").mapInArrow(
         _pack_rows(spark.sparkContext.broadcast(ranks), width),
         f"doc_id {id_type}, part int, before long, n_tokens long, control binary, data binary",
     )
