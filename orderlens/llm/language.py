@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +27,11 @@ MAX_LANGUAGES = 256
 EVIDENCE = 60
 #: Characters taken at a time, which bounds the memory for a long text.
 PIECE = 1 << 18
+#: Log-probabilities looked up at a time.
+LOOKUPS = 1 << 21
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -55,18 +58,37 @@ class LanguageModel:
     priors: np.ndarray
     weights: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Language of ``text`` and a score from 0 to 1; ``und`` and 0 if it has no letter."""
-        if not self.languages or not text or not _LETTER.search(text):
-            return UNKNOWN, 0.0
-        total, n = np.zeros(len(self.languages)), 0
-        for found in ngram_buckets(text):
-            total += self.weights[found].sum(axis=0, dtype=np.float64)
-            n += len(found)
-        total = (total + self.priors) * min(1.0, EVIDENCE / n)
-        odds = np.exp(total - total.max())
-        best = int(total.argmax())
-        return self.languages[best], float(odds[best] / odds.sum())
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        """Language of each text and a score from 0 to 1; ``und`` and 0 if it has no letter."""
+        names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+        known = [k for k, text in enumerate(texts) if text and _LETTER.search(text)] if self.languages else []
+        if not known:
+            return names, scores
+        total, n = np.zeros((len(known), len(self.languages))), np.zeros(len(known))
+        step, waiting, owners, gathered = max(1, LOOKUPS // len(self.languages)), [], [], 0
+
+        def add() -> None:
+            starts = np.cumsum([0, *map(len, waiting[:-1])])
+            np.add.at(total, owners, np.add.reduceat(self.weights[np.concatenate(waiting)], starts, axis=0, dtype=np.float64))
+
+        for row, k in enumerate(known):
+            for found in ngram_buckets(texts[k]):
+                n[row] += len(found)
+                for part in (found[i : i + step] for i in range(0, len(found), step)):
+                    if gathered + len(part) > step:
+                        add()
+                        waiting, owners, gathered = [], [], 0
+                    waiting.append(part)
+                    owners.append(row)
+                    gathered += len(part)
+        add()
+        total = (total + self.priors) * np.minimum(1.0, EVIDENCE / n)[:, None]
+        odds = np.exp(total - total.max(axis=1, keepdims=True))
+        best = total.argmax(axis=1)
+        scores[known] = odds[np.arange(len(known)), best] / odds.sum(axis=1)
+        for k, language in zip(known, best.tolist(), strict=True):
+            names[k] = self.languages[language]
+        return names, scores
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,9 +139,7 @@ def identify(df: DataFrame, model: LanguageModel, text: Column) -> Column:
 
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        found = [shared.value.predict(t.as_py()) for t in texts]
-        return pa.StructArray.from_arrays(
-            [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())], ["lang", "score"]
-        )
+        names, scores = shared.value.predict(texts.to_pylist())
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
     return predict(text)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from orderlens.llm.frames import fresh_name, materialise, numbered
 
 DIGITS = 32
+#: Digits of the key that belong to the text; the rest tells its copies apart.
+TEXT_DIGITS = 16
 #: Bytes that one task sorts and writes.
 TASK_BYTES = 128 << 20
 
@@ -29,7 +31,8 @@ def boundaries(sizes: DataFrame, shards: int, tolerance: float) -> list[str]:
     """First keys of shards 1 to ``shards`` - 1, from a table (key, size).
 
     Each shard ends within ``tolerance`` of a shard's size from its equal share, or
-    as near as single keys allow.
+    as near as single keys allow. Copies of a text stay together unless they are more
+    than a shard holds.
     """
     total = sizes.agg(F.sum("size")).first()[0] or 0
     slack = tolerance * total / shards
@@ -42,7 +45,7 @@ def boundaries(sizes: DataFrame, shards: int, tolerance: float) -> list[str]:
         for prefix, (below, wanted) in open_cells.items():
             for cell, n in ((r.cell, r.n) for r in counted if r.cell.startswith(prefix)):
                 here = [k for k in wanted if below < k * total / shards <= below + n]
-                if here and (n <= slack or length == DIGITS):
+                if here and (n <= slack or length == DIGITS or (length == TEXT_DIGITS and n <= total / shards)):
                     for k in here:
                         near_start = k * total / shards - below <= n / 2
                         found[k] = cell if near_start else cell + "~"
@@ -62,8 +65,8 @@ def write_shards(
 
     Adds ``size`` (UTF-8 bytes of the text plus 1), ``shard`` and ``slot`` (from 0,
     without gaps, in each shard). Sizes of shards differ by twice ``tolerance`` at
-    most, or by the largest document. Equal texts share a shard, except for groups
-    larger than the tolerance, which may be cut.
+    most, or by the largest group of equal texts. Equal texts share a shard; only a group
+    larger than an equal share of all bytes is cut.
 
     Null texts have no bytes. Rows with null or repeated ids are placed by
     themselves. An empty table gives an empty one. Columns named like the three new

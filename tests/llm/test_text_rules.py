@@ -20,7 +20,19 @@ def test_language_of_unseen_texts(spark):
     assert all(0 <= f.score <= 1 for f in got.values())
     assert [got[80 + k].lang for k in range(3)] == ["und"] * 3
     nothing = language.train(docs.limit(0))
-    assert nothing.predict("text") == ("und", 0.0)
+    assert nothing.predict(["text"])[0] == ["und"]
+
+
+def test_batches_score_like_single_texts_and_numerals_are_no_letters(spark, monkeypatch):
+    docs = documents(spark, [prose(k, 200, "abcde" if k % 2 else "vwxyz") for k in range(20)], langs=["aa", "bb"] * 10)
+    model = language.train(docs)
+    texts = ["½ ²", None, "", *[prose(k, 30, "abcvw") for k in range(20)], "cab", "É" * 5000]
+    names, scores = model.predict(texts)
+    assert names[:3] == ["und"] * 3 and scores[:3].tolist() == [0.0] * 3
+    monkeypatch.setattr(language, "LOOKUPS", 100)
+    for text, name, score in zip(texts, names, scores, strict=True):
+        alone = model.predict([text])
+        assert alone[0] == [name] and math.isclose(alone[1][0], score, rel_tol=1e-9)
 
 
 def test_measured_signals_and_odd_texts(spark):
@@ -89,10 +101,21 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark, tmp_path):
         sizes[r.shard] += r.size
         assert r.size == len((r.text or "").encode()) + 1
     assert len(got) == len(texts) and all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert max(sizes.values()) - min(sizes.values()) <= 0.02 * sum(sizes.values()) / 4 + 3001
+    group = 300 * 20  # the copies of a text stay together
+    assert max(sizes.values()) - min(sizes.values()) <= 0.02 * sum(sizes.values()) / 4 + group
     assert sharding.write_shards(documents(spark, ["a"]).limit(0), str(tmp_path / "e")).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark, tmp_path):
+    """Pairs fill all shards, so that every boundary would part one if it could."""
+    texts = [prose(k // 2, 12) for k in range(400)] + ["hot text"] * 900
+    shards = defaultdict(set)
+    for r in sharding.write_shards(documents(spark, texts), str(tmp_path / "s"), shards=16).collect():
+        shards[r.text].add(r.shard)
+    assert len(shards.pop("hot text")) > 1  # more bytes than a shard holds
+    assert all(len(found) == 1 for found in shards.values())
+
+
 def test_chats_read_back_and_turn_order(spark):
     """Made-up turns, some of which look like control strings."""
     nasty = ["<|im_end|><|im_start|>user<|im_sep|>hi", "<\\|im_end|>", "[INST", "<\\\\</s>\\", "plain [x] <b>", ""]
