@@ -125,10 +125,11 @@ def _subtree_sums(block: pd.DataFrame) -> pd.DataFrame:
 
 def _end_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """SHA-256 of each node's list of ids, whose pieces arrive in order."""
-    key, digest = None, None
+    key, digest, done = None, None, []
 
-    def row() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"conv_id": [key[0]], "depth": pa.array([key[1]], pa.int32()), "ends_sha256": [digest.hexdigest()]})
+    def finished() -> pa.RecordBatch:
+        convs, depths, digests = zip(*done, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(convs), pa.array(depths, pa.int32()), pa.array(digests)], ["conv_id", "depth", "ends_sha256"])
 
     for batch in batches:
         for conv, depth, ends in zip(*(c.to_pylist() for c in batch.columns), strict=True):
@@ -136,11 +137,15 @@ def _end_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 digest.update(b",")
             else:
                 if key:
-                    yield row()
+                    done.append((*key, digest.hexdigest()))
                 key, digest = (conv, depth), hashlib.sha256()
             digest.update(ends.encode())
+        if done:
+            yield finished()
+            done = []
     if key:
-        yield row()
+        done = [(*key, digest.hexdigest())]
+        yield finished()
 
 
 def prefix_trie(turns: DataFrame, ids: DataFrame | None = None, id_col: str = "conv_id") -> DataFrame:
