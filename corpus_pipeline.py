@@ -17,6 +17,8 @@ from orderlens.llm.frames import bound_batches, materialise
 MIN_LANGUAGE_SCORE = 0.5
 #: Least length of a repeated passage that goes: over 50 words.
 MIN_REPEATED_WORDS = 51
+#: Pieces of text whose token ids a worker remembers. Its memory also serves the other stages.
+REMEMBERED_PIECES = 50_000
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -46,7 +48,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Token ids of each document, and the text read back from them."""
     file = jobs.tokenizer_file()
-    ids = bpe.encode(docs, F.col("text"), file).alias("ids")
+    ids = bpe.encode(docs, F.col("text"), file, REMEMBERED_PIECES).alias("ids")
     encoded = materialise(docs.select("doc_id", "lang", "source", ids), "ids")  # one Python worker a task at a time
     return encoded.withColumn("text", bpe.decode(encoded, F.col("ids"), file))
 
