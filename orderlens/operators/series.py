@@ -9,6 +9,7 @@ keeps the total unchanged.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -27,15 +28,19 @@ def revenue_by_day(master: DataFrame, keys: Sequence[str] = (), value: str = "pa
     )
 
 
-def fill_days(per_day: DataFrame, keys: Sequence[str] = (), values: Sequence[str] = ("revenue",)) -> DataFrame:
+def fill_days(
+    per_day: DataFrame, keys: Sequence[str] = (), values: Sequence[str] = ("revenue",), until: dt.date | None = None
+) -> DataFrame:
     """Every day from each key's first to last day; days without a row get 0 in ``values``.
 
+    With ``until`` every key goes on to that day, which must not lie before any row.
+
     Each day is followed by the days up to the next one, so ``per_day`` (one row per
     key and day) is read once. Without keys the window holds one row per day. Output:
     keys, date and the values as doubles; row order is not guaranteed.
     """
     following = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
-    last = F.coalesce(F.date_sub(following, 1), F.col("date"))
+    last = F.coalesce(F.date_sub(following, 1), F.col("date") if until is None else F.lit(until))
     days = per_day.withColumn("_last", last).withColumn("_day", F.explode(F.sequence("date", "_last")))
     filled = [
         F.when(F.col("_day") == F.col("date"), F.coalesce(F.col(v).cast("double"), F.lit(0.0))).otherwise(0.0).alias(v) for v in values
@@ -43,9 +48,9 @@ def fill_days(per_day: DataFrame, keys: Sequence[str] = (), values: Sequence[str
     return days.select(*keys, F.col("_day").alias("date"), *filled)
 
 
-def daily_series(master: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Item-grain daily revenue, gap-filled from the first to the last day of each key."""
-    return fill_days(revenue_by_day(master, keys), keys)
+def daily_series(master: DataFrame, keys: Sequence[str] = (), until: dt.date | None = None) -> DataFrame:
+    """Item-grain daily revenue, gap-filled from the first to the last day of each key, or ``until`` a day."""
+    return fill_days(revenue_by_day(master, keys), keys, until=until)
 
 
 def daily_revenue_order_grain(master: DataFrame) -> DataFrame:

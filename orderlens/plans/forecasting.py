@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import evaluation, models, stats
-from orderlens.plans.common import features, write_table
-from orderlens.runtime import finish_run, output_dir
+from orderlens.operators import evaluation, forecast, models, series, stats
+from orderlens.plans.common import daily, features, master, write_table
+from orderlens.runtime import cut_lineage, finish_run, output_dir
 
 FOLDS = 5
 HOLDOUT_DAYS = 90
@@ -145,3 +145,22 @@ def forecast_backtest(spark: SparkSession, source_dir: str, out: str | None = No
     resid = write_table(models.in_sample_residuals(forest, fm), f"{root}/residuals")
     write_table(stats.histogram(resid, "residual", 50), f"{root}/residual_histogram")
     return finish_run(write_table(model_comparison_of(fm, fold_metrics), f"{root}/model_comparison"), root)
+
+
+def revenue_forecast(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Revenue of the 30 days after the last sale day, by a forest trained on all history, written for planning."""
+    path = output_dir(spark, "revenue_forecast", out)
+    found = forecast.forecast_revenue(cut_lineage(daily(spark, source_dir)))
+    return finish_run(write_table(found.select("date", "horizon", "baseline", "predicted"), path), path)
+
+
+def category_revenue_forecast(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Each category's revenue of the 30 days after the last sale day of the whole shop, written for purchasing.
+
+    One forest learns from all categories. Categories first sold in the last 30 days are left out.
+    """
+    path = output_dir(spark, "category_revenue_forecast", out)
+    sales = cut_lineage(master(spark, source_dir).groupBy("category_en", "date").agg(F.sum("payment_value").alias("payment_value")))
+    last = sales.agg(F.max("date")).first()[0]
+    days = cut_lineage(series.daily_series(sales, ["category_en"], until=last))
+    return finish_run(write_table(forecast.forecast_revenue(days, keys=["category_en"]), path), path)
