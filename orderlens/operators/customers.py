@@ -11,18 +11,18 @@ the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import month_index, month_start
-from orderlens.operators.stats import bucket_expr, exact_quantiles, global_rank
+from orderlens.operators.stats import bucket_expr, exact_quantiles, global_rank, rank_within
 from orderlens.runtime import cut_lineage
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# Segment names, in the order their rules are tried.
-SEGMENTS = ("Champions", "Loyal", "Recent", "At Risk", "Lost", "Needs Attention")
-
 RFM_COLUMNS = ("customer_id", "recency", "frequency", "monetary", "R_score", "F_score", "M_score", "RFM_total")
 
 
@@ -88,6 +88,14 @@ def quartile_edges(rfm: DataFrame, approx_accuracy: int | None = None) -> dict[s
     return {"recency": list(recency) if recency else [None] * len(QUARTILES), "monetary": monetary}
 
 
+def _scored(ranked: DataFrame, edges: Mapping[str, Sequence]) -> DataFrame:
+    """Adds the three scores and their total to rows with a frequency rank among ``_n``."""
+    r = (F.lit(5) - bucket_expr("recency", edges["recency"])).cast("int").alias("R_score")
+    m = bucket_expr("monetary", edges["monetary"]).alias("M_score")
+    scored = ranked.select("*", r, f_score().alias("F_score"), m)
+    return scored.withColumn("RFM_total", (F.col("R_score") + F.col("F_score") + F.col("M_score")).cast("int"))
+
+
 def rfm_scores(rfm: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """R, F and M scores (1-4) and their total per customer.
 
@@ -96,20 +104,9 @@ def rfm_scores(rfm: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     rank, so ties are split by customer_id.
     """
     edges = quartile_edges(rfm, approx_accuracy)
-    ranked = frequency_rank(rfm).select("customer_id", "freq_rank")
-    n = rfm.count()
-    scored = rfm.join(ranked, "customer_id").withColumn("_n", F.lit(n).cast("long"))
-    r = (F.lit(5) - bucket_expr("recency", edges["recency"])).cast("int")
-    m = bucket_expr("monetary", edges["monetary"])
-    return scored.select(
-        "customer_id",
-        "recency",
-        "frequency",
-        "monetary",
-        r.alias("R_score"),
-        f_score().alias("F_score"),
-        m.alias("M_score"),
-    ).withColumn("RFM_total", (F.col("R_score") + F.col("F_score") + F.col("M_score")).cast("int"))
+    ranked = global_rank(rfm, ["frequency", "customer_id"], "freq_rank")
+    scored = ranked.withColumn("_n", F.lit(rfm.count()).cast("long"))
+    return _scored(scored, edges).select(*RFM_COLUMNS)
 
 
 def segment_expr(r: str = "R_score", f: str = "F_score", m: str = "M_score"):
@@ -131,6 +128,79 @@ def rfm_segments(master: DataFrame, approx_accuracy: int | None = None) -> DataF
     return scores.select(*RFM_COLUMNS, segment_expr().alias("segment"))
 
 
+def _each_month(rows: DataFrame, end: dt.date | None, keys: Sequence[str] = ()) -> DataFrame:
+    """Each row of ``rows`` for its month and those up to its key's next row, or to ``end``."""
+    following = F.add_months(F.lead("month").over(Window.partitionBy(*keys).orderBy("month")), -1)
+    reach = rows.withColumn("_until", F.coalesce(following, F.lit(end).cast("date")))
+    return reach.withColumn("month", F.explode(F.sequence("month", "_until", F.expr("INTERVAL 1 MONTH")))).drop("_until")
+
+
+def monthly_rfm(master: DataFrame) -> DataFrame:
+    """RFM measures of every customer as they stood at the end of each month.
+
+    Columns: month (its first day), customer_id, recency, frequency, monetary (decimal).
+    A customer appears from the month of the first purchase to the last month of the
+    table, months without sales included. An order has one date, so its customer's
+    distinct orders add up over months, and no month reads earlier rows again.
+    """
+    month = month_start("date").alias("month")
+    active = master.where(F.col("customer_id").isNotNull() & F.col("date").isNotNull()).groupBy("customer_id", month)
+    active = cut_lineage(
+        active.agg(F.max("date").alias("_last"), F.countDistinct("order_id").alias("_orders"), F.sum("payment_value").alias("_money"))
+    )
+    latest = active.groupBy("month").agg(F.max("_last").alias("_latest"))
+    end = latest.agg(F.max("month")).first()[0]
+    so_far = Window.partitionBy("customer_id").orderBy("month")
+    measured = active.select(
+        "customer_id",
+        "month",
+        F.max("_last").over(so_far).alias("_last"),
+        F.sum("_orders").over(so_far).alias("frequency"),
+        F.sum("_money").over(so_far).alias("monetary"),
+    )
+    held = _each_month(measured, end, ["customer_id"])
+    months = _each_month(latest, end)  # a row per calendar month
+    recency = F.datediff(F.date_add("_latest", 1), "_last").cast("int").alias("recency")
+    return held.join(F.broadcast(months), "month").select("month", "customer_id", recency, "frequency", "monetary")
+
+
+def monthly_segments(master: DataFrame) -> DataFrame:
+    """``monthly_rfm`` with the scores and segment of ``rfm_segments`` within each month.
+
+    Two distributed sorts rank the customers of all months at once. Quartile edges are one
+    row per month.
+    """
+    rfm = cut_lineage(monthly_rfm(master))
+    spent = rank_within(rfm.select("month", F.col("monetary").cast("double").alias("x"), F.xxhash64("customer_id").alias("_tie")), ["month"], ["x", "_tie"], "_r", "_n")
+    around = []
+    for i, q in enumerate(QUARTILES):
+        place = F.lit(q) * (F.col("_n") - 1)
+        for side, at in (("low", F.floor(place)), ("high", F.least(F.floor(place) + 1, F.col("_n") - 1))):
+            around.append(F.max(F.when(F.col("_r") - 1 == at, F.col("x"))).alias(f"_{side}{i}"))
+        around.append(F.max(place - F.floor(place)).alias(f"_part{i}"))
+    money = [(F.col(f"_low{i}") + (F.col(f"_high{i}") - F.col(f"_low{i}")) * F.col(f"_part{i}")).alias(f"_money{i}") for i in range(len(QUARTILES))]
+    money_edges = spent.groupBy("month").agg(*around).select("month", *money)
+    day_edges = rfm.groupBy("month").agg(F.percentile(F.col("recency").cast("double"), list(QUARTILES)).alias("_days"))
+    ranked = rank_within(rfm, ["month"], ["frequency", "customer_id"], "freq_rank", "_n")
+    placed = ranked.join(F.broadcast(money_edges), "month").join(F.broadcast(day_edges), "month").withColumn("monetary", F.col("monetary").cast("double"))
+    places = range(len(QUARTILES))
+    edges = {"recency": [F.col("_days")[i] for i in places], "monetary": [F.col(f"_money{i}") for i in places]}
+    return _scored(placed, edges).select("month", *RFM_COLUMNS, segment_expr().alias("segment"))
+
+
+def segment_migration(monthly: DataFrame) -> DataFrame:
+    """Customers and their spend by month and movement between segments, from ``monthly_segments``.
+
+    ``from_segment`` is the segment a month earlier, NULL for customers who are new.
+    """
+    before = F.lag("segment").over(Window.partitionBy("customer_id").orderBy("month"))
+    moves = monthly.select("month", before.alias("from_segment"), F.col("segment").alias("to_segment"), "monetary")
+    return moves.groupBy("month", "from_segment", "to_segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum(F.col("monetary").cast("decimal(38,2)")).cast("double").alias("monetary"),
+    )
+
+
 def segment_counts(segments: DataFrame) -> DataFrame:
     """Customers per segment; rank 1 the largest, ties by segment name."""
     counts = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))

@@ -123,14 +123,29 @@ def delivery_days(orders: DataFrame) -> DataFrame:
     )
 
 
-def build_master(tables: Mapping[str, DataFrame], buckets: int | None = None) -> DataFrame:
+def find_hot_keys(tables: Mapping[str, DataFrame], buckets: int | None = None) -> dict[str, dict]:
+    """Buyers and products that hold more than ``1 / buckets`` of the orders or items, by column.
+
+    They change slowly, so one result serves many builds of the fact table.
+    """
+    return {
+        "customer_id": hot_key_buckets(tables["purchase_orders"], "customer_id", buckets),
+        "product_id": hot_key_buckets(tables["order_items"], "product_id", buckets),
+    }
+
+
+def build_master(
+    tables: Mapping[str, DataFrame], buckets: int | None = None, hot_keys: Mapping[str, Mapping] | None = None
+) -> DataFrame:
     """The item-level fact table of delivered, paid orders (see the module docstring).
 
     Keeps items whose order has status exactly ``delivered``, whose product is in
     ``products``, whose buyer is in ``customers`` and whose order has at least
     one payment row. A product or buyer holding more than ``1 / buckets`` of
-    the rows (default: the shuffle partition count) is salted in its join.
+    the rows (default: the shuffle partition count) is salted in its join. ``hot_keys``
+    from an earlier ``find_hot_keys`` spares the jobs that look for them.
     """
+    hot = hot_keys if hot_keys is not None else find_hot_keys(tables, buckets)
     orders = tables["purchase_orders"].select(*ORDER_COLUMNS)
     delivered = drop_repeats(orders.where(F.col("order_status") == DELIVERED), "purchase_orders")
     paid = order_payment_totals(tables["order_payments"])
@@ -143,7 +158,7 @@ def build_master(tables: Mapping[str, DataFrame], buckets: int | None = None) ->
         buyers,
         "customer_id",
         spread_by=["order_id"],
-        hot=hot_key_buckets(tables["purchase_orders"], "customer_id", buckets),
+        hot=hot["customer_id"],
     )
     order_level = order_level.join(paid, "order_id", "inner")
 
@@ -159,7 +174,7 @@ def build_master(tables: Mapping[str, DataFrame], buckets: int | None = None) ->
         products,
         "product_id",
         spread_by=["order_id", "order_item_id"],
-        hot=hot_key_buckets(tables["order_items"], "product_id", buckets),
+        hot=hot["product_id"],
     )
     parts = [c for c in purchase_parts("order_purchase_timestamp")]
     return joined.select(
@@ -169,6 +184,45 @@ def build_master(tables: Mapping[str, DataFrame], buckets: int | None = None) ->
     )
 
 
+def fact_table_losses(tables: Mapping[str, DataFrame], hot_keys: Mapping[str, Mapping] | None = None) -> DataFrame:
+    """What keeps raw orders and items out of the fact table, and the money that goes with them.
+
+    Each item gets the first reason that holds: ``no_order``, ``no_product``,
+    ``no_payment``, ``no_customer``, ``not_delivered``; else it is ``kept``. An order without
+    items has ``no_items``. One row per reason and exact order status: items, distinct
+    orders, ``item_value`` (price and freight) and ``paid``, each order's payments once.
+
+    Items are summed up per order before they meet the orders, so an order is one row
+    for each reason and its payments never repeat.
+    """
+    hot = hot_keys if hot_keys is not None else find_hot_keys(tables)
+    items = drop_repeats(tables["order_items"].select("order_id", "order_item_id", "product_id", "price", "freight_value"), "order_items")
+    products = tables["products"].select("product_id", F.lit(True).alias("_product")).distinct()
+    listed = salted_join(items, products, "product_id", ["order_id", "order_item_id"], "left", hot["product_id"])
+    baskets = listed.groupBy("order_id", F.col("_product").isNotNull().alias("_product")).agg(
+        F.count(F.lit(1)).alias("_items"), F.sum(F.col("price") + F.col("freight_value")).alias("_value")
+    )
+    orders = drop_repeats(tables["purchase_orders"].select("order_id", "customer_id", "order_status"), "purchase_orders")
+    buyers = tables["customers"].select("customer_id", F.lit(True).alias("_buyer")).distinct()
+    orders = salted_join(orders, buyers, "customer_id", ["order_id"], "left", hot["customer_id"]).withColumn("_order", F.lit(True))
+    found = orders.join(baskets, "order_id", "full").join(order_payment_totals(tables["order_payments"]), "order_id", "left")
+    reason = (
+        F.when(F.col("_order").isNull(), "no_order")
+        .when(F.col("_items").isNull(), "no_items")
+        .when(~F.col("_product"), "no_product")
+        .when(F.col("payment_value").isNull(), "no_payment")
+        .when(F.col("_buyer").isNull(), "no_customer")
+        .when(F.col("order_status") != DELIVERED, "not_delivered")
+        .otherwise("kept")
+    )
+    return found.groupBy(reason.alias("reason"), "order_status").agg(
+        F.coalesce(F.sum("_items"), F.lit(0)).cast("long").alias("items"),
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("_value"), F.lit(0)).cast("decimal(23,2)").alias("item_value"),
+        F.coalesce(F.sum("payment_value"), F.lit(0)).cast("decimal(32,2)").alias("paid"),
+    )
+
+
 def order_grain_share(master: DataFrame) -> DataFrame:
     """Category and ``share`` of each fact row: the order's payment split equally over its rows.
 

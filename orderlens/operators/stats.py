@@ -53,6 +53,19 @@ def global_rank(df: DataFrame, order_cols: Sequence[str], rank_col: str = "rank"
     )
 
 
+def rank_within(df: DataFrame, groups: Sequence[str], order_cols: Sequence[str], rank_col: str, count_col: str) -> DataFrame:
+    """Adds each row's position (1..n) within its group, and the group's n, to all rows at once.
+
+    The rows are sorted once by group and order, so a group may be of any size. There
+    must be few groups: one row for each is broadcast.
+    """
+    sizes = df.groupBy(*groups).agg(F.count(F.lit(1)).alias(count_col))
+    earlier = F.sum(count_col).over(Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(*groups, count_col, F.coalesce(earlier, F.lit(0)).alias("_before"))
+    ranked = global_rank(df, [*groups, *order_cols], rank_col).join(F.broadcast(offsets), list(groups))
+    return ranked.withColumn(rank_col, F.col(rank_col) - F.col("_before")).drop("_before")
+
+
 def exact_quantiles(
     df: DataFrame, col: str, probs: Sequence[float], spread_by: Sequence[str] = ()
 ) -> tuple[int, list[float | None]]:

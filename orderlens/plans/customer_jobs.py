@@ -51,6 +51,11 @@ def segment_points(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.segment_points(_segments(spark, source_dir))
 
 
+def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly movement of customers between segments, each month scored by what was known at its end."""
+    return customers.segment_migration(customers.monthly_segments(master(spark, source_dir)))
+
+
 def segments_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.segments_by_state(_segments(spark, source_dir), tables(spark, source_dir)["customers"])
 

@@ -20,6 +20,11 @@ def master_table(spark: SparkSession, source_dir: str, out: str | None = None) -
     return finish_run(write_table(master(spark, source_dir), path), path)
 
 
+def fact_table_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which join or filter keeps raw orders and items out of the fact table, with their money."""
+    return facts.fact_table_losses(tables(spark, source_dir))
+
+
 def order_payments_total(spark: SparkSession, source_dir: str) -> DataFrame:
     return facts.order_payment_totals(tables(spark, source_dir)["order_payments"])
 
