@@ -19,7 +19,7 @@ def _c(col: str | Column) -> Column:
 def error_metrics(actual: str | Column, predicted: str | Column, eps: float = MAPE_EPS) -> list[Column]:
     """MAE, RMSE and MAPE (percent, divisor actual + eps) as aggregate columns.
 
-    The eps keeps the reference formula: a zero-revenue day with a positive
+    The eps keeps the divisor from being zero: a zero-revenue day with a positive
     forecast contributes about forecast * 1e10 percent.
     """
     y = _c(actual).cast("double")

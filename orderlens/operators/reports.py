@@ -92,6 +92,15 @@ def approx_payment_quartiles(master: DataFrame, col: str = "payment_value", accu
     ).select("n", "min", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
 
 
+def revenue_by_hour(master: DataFrame) -> DataFrame:
+    """Revenue per calendar day and hour, in columns named as in the fact table.
+
+    The calendar bounds its size. Roll-ups over dates and hours give the same from it as
+    from the fact table.
+    """
+    return master.groupBy("date", "dayofweek", "hour").agg(_revenue().alias("payment_value"))
+
+
 def monthly_revenue(master: DataFrame) -> DataFrame:
     """Revenue per calendar month with rows (month = first day); empty months are absent."""
     return (

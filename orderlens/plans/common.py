@@ -13,11 +13,19 @@ from orderlens.sources.tables import read_tables
 
 #: Session setting that names the format of the raw tables: ``parquet`` (if unset) or ``csv``.
 INPUT_FORMAT = "spark.orderlens.input.format"
+#: Texts that mean NULL in CSV files, with commas between them, beside the empty field.
+NULL_TOKENS = "spark.orderlens.input.nullTokens"
+#: Whether quoted CSV fields may hold line breaks (``true``). Each file is then read by one task.
+LINE_BREAKS = "spark.orderlens.input.lineBreaks"
 
 
 def tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The six raw tables of ``source_dir``, conformed to their declared schemas."""
-    return read_tables(spark, source_dir, spark.conf.get(INPUT_FORMAT, "parquet"))
+    """The six raw tables of ``source_dir``, read as the session's settings say, in their declared schemas."""
+    fmt = spark.conf.get(INPUT_FORMAT, "parquet")
+    if fmt != "csv":
+        return read_tables(spark, source_dir, fmt)
+    tokens = ["", *(t for t in spark.conf.get(NULL_TOKENS, "").split(",") if t)]
+    return read_tables(spark, source_dir, fmt, null_values=tokens, options={"multiLine": spark.conf.get(LINE_BREAKS, "false")})
 
 
 def master(spark: SparkSession, source_dir: str, materialise: bool = False) -> DataFrame:

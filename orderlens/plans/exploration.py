@@ -123,13 +123,14 @@ def exploration_report(spark: SparkSession, source_dir: str, out: str | None = N
     """
     root = output_dir(spark, "exploration_report", out)
     fact = write_table(master(spark, source_dir), f"{root}/master_table")
+    hours = cut_lineage(reports.revenue_by_hour(fact))  # one scan serves the four roll-ups over time
     outputs = {
         "missing_profile": reports.missing_profile(fact),
         "payment_describe": reports.payment_describe(fact),
-        "monthly_revenue": reports.monthly_revenue(fact),
-        "peak_month": reports.peak_month(fact),
-        "weekday_revenue": reports.weekday_revenue(fact),
-        "weekday_hour_revenue": reports.weekday_hour_revenue(fact),
+        "monthly_revenue": reports.monthly_revenue(hours),
+        "peak_month": reports.peak_month(hours),
+        "weekday_revenue": reports.weekday_revenue(hours),
+        "weekday_hour_revenue": reports.weekday_hour_revenue(hours),
         "top_categories": reports.top_categories(fact),
         "payment_histogram": reports.payment_histogram(fact),
         "payment_log_histogram": reports.payment_log_histogram(fact),

@@ -11,12 +11,16 @@ writes the same tables again without touching an earlier run's output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.plans.common import INPUT_FORMAT, write_table
-from orderlens.runtime import cut_lineage, finish_run, output_dir
-from orderlens.sources.tables import TABLE_NAMES, read_table, table_path
+from orderlens.operators.facts import build_master
+from orderlens.plans.common import tables, write_table
+from orderlens.runtime import finish_run, latest_run, output_dir
+from orderlens.sources.tables import read_tables
 
 # Columns that must be present for a row to be usable, per table, in the order checked.
 REQUIRED_VALUES: dict[str, tuple[str, ...]] = {
@@ -37,34 +41,58 @@ def broken_rule(table: str):
     return expr
 
 
+def _write_counted(rows: DataFrame, path: str) -> tuple[int, int]:
+    """Write each distinct row once; returns how many rows were read and how many written.
+
+    Copies are counted while they are dropped, and the counts are summed up in the tasks
+    that write, whose results Spark takes once even if a task is repeated.
+    """
+    counts = Observation()
+    once = rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    totals = F.sum("_copies").alias("read"), F.count(F.lit(1)).alias("written")
+    once.observe(counts, *totals).drop("_copies").write.parquet(path)
+    return counts.get["read"] or 0, counts.get["written"]
+
+
 def ingest_table(df: DataFrame, table: str, out: str) -> DataFrame:
     """Clean one conformed table into ``out/clean`` and ``out/quarantine``, where other jobs can read it.
 
     Returns its one-row summary: table_name, rows_read, repeated, quarantined,
-    rows_written.
+    rows_written. Rows with a missing key are rare, so the filter that picks them leaves
+    little for the second write.
     """
-    spark = df.sparkSession
-    distinct = cut_lineage(df.distinct().withColumn("_rule", broken_rule(table)))
-    rows_read = df.count()
-    clean = write_table(distinct.where(F.col("_rule").isNull()).drop("_rule"), f"{out}/clean/{table}.parquet")
-    bad = write_table(distinct.where(F.col("_rule").isNotNull()).withColumnRenamed("_rule", "rule"), f"{out}/quarantine/{table}.parquet")
-    written, quarantined = clean.count(), bad.count()
-    unique = written + quarantined
-    return spark.createDataFrame(
-        [(table, rows_read, rows_read - unique, quarantined, written)],
+    rule = broken_rule(table)
+    read, written = _write_counted(df.where(rule.isNull()), f"{out}/clean/{table}.parquet")
+    broken, quarantined = _write_counted(df.withColumn("rule", rule).where(F.col("rule").isNotNull()), f"{out}/quarantine/{table}.parquet")
+    return df.sparkSession.createDataFrame(
+        [(table, read + broken, read + broken - written - quarantined, quarantined, written)],
         "table_name string, rows_read bigint, repeated bigint, quarantined bigint, rows_written bigint",
     )
 
 
-def ingest_raw_tables(spark: SparkSession, source_dir: str, out: str | None = None, fmt: str | None = None) -> DataFrame:
-    """Ingest all six raw tables of ``source_dir``; returns one summary row per table.
+def _ingest(spark: SparkSession, raw: Mapping[str, DataFrame], root: str) -> DataFrame:
+    result = reduce(DataFrame.unionByName, [ingest_table(df, name, root) for name, df in raw.items()])
+    return finish_run(write_table(result.coalesce(1), f"{root}/summary"), root)
 
-    ``fmt`` is by default the session's input format.
+
+def ingest_raw_tables(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Ingest all six raw tables of ``source_dir``; returns one summary row per table."""
+    return _ingest(spark, tables(spark, source_dir), output_dir(spark, "ingest_raw_tables", out))
+
+
+def csv_to_fact_table(
+    spark: SparkSession, source_dir: str, out: str | None = None, null_values: Sequence[str] = ("", "NA"), line_breaks: bool = True
+) -> DataFrame:
+    """From the six raw CSV exports to the written fact table, by way of clean tables.
+
+    Exports have a header and may hold their columns in any order. Fields that equal one of
+    ``null_values`` are NULL; quoted fields may hold line breaks unless ``line_breaks`` is
+    off, which lets several tasks share a large file. The clean tables stand under
+    ``out/ingest``, and the fact table is built from the last ingest that finished there.
     """
-    fmt = fmt or spark.conf.get(INPUT_FORMAT, "parquet")
-    root = output_dir(spark, "ingest_raw_tables", out)
-    summaries = [ingest_table(read_table(spark, table_path(source_dir, t, fmt), t, fmt), t, root) for t in TABLE_NAMES]
-    result = summaries[0]
-    for s in summaries[1:]:
-        result = result.unionByName(s)
-    return finish_run(write_table(result.coalesce(1), f"{root}/summary"), root)
+    root = output_dir(spark, "csv_to_fact_table", out)
+    raw = read_tables(spark, source_dir, "csv", null_values=null_values, options={"multiLine": str(line_breaks).lower()})
+    base = out or root
+    _ingest(spark, raw, output_dir(spark, "ingest", f"{base}/ingest"))
+    clean = read_tables(spark, f"{latest_run(spark, f'{base}/ingest')}/clean")
+    return finish_run(write_table(build_master(clean), f"{root}/master_table"), root)

@@ -156,10 +156,12 @@ def read_tables(
     fmt: str = "parquet",
     names: Iterable[str] = TABLE_NAMES,
     paths: Mapping[str, str] | None = None,
+    null_values: Iterable[str] = ("",),
+    options: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """Read the raw tables named ``names`` from ``source_dir`` (``<table>.<fmt>``).
 
-    ``paths`` overrides the location of individual tables.
+    ``paths`` overrides the location of individual tables; the last two are those of ``read_table``.
     """
-    paths = dict(paths or {})
-    return {n: read_table(spark, paths.get(n, table_path(source_dir, n, fmt)), n, fmt) for n in names}
+    paths, tokens = dict(paths or {}), tuple(null_values)
+    return {n: read_table(spark, paths.get(n, table_path(source_dir, n, fmt)), n, fmt, tokens, options) for n in names}

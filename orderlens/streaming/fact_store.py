@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import month_start
-from orderlens.operators.facts import DELIVERED, MASTER_COLUMNS, build_master
+from orderlens.operators.facts import DELIVERED, MASTER_COLUMNS, build_master, find_hot_keys
 from orderlens.operators.series import fill_days
 from orderlens.runtime import cut_lineage
 from orderlens.sources.tables import TABLE_SCHEMAS, conform
@@ -111,7 +111,8 @@ def _file_linked(spark: SparkSession, root: str, batch_id: int, table: str, inco
     if not parts:
         return set()
     candidates = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    linked = cut_lineage(candidates.distinct().join(index, "order_id", "left"))
+    wanted = index.join(candidates.select("order_id"), "order_id", "left_semi").distinct()  # only this batch's orders
+    linked = cut_lineage(candidates.distinct().join(wanted, "order_id", "left"))
     filed = linked.where(F.col(PART).isNotNull())
     filed.write.mode("overwrite").partitionBy(PART).parquet(f"{root}/raw/{table}/batch={batch_id}")
     linked.where(F.col(PART).isNull()).drop(PART).write.mode("overwrite").parquet(f"{root}/pending/{table}/batch={batch_id}")
@@ -124,12 +125,14 @@ def merge_batch(
     batch_id: int,
     batch: Mapping[str, DataFrame],
     static: Mapping[str, DataFrame] | None = None,
+    hot_keys: dict | None = None,
 ) -> list:
     """Merge one batch of raw rows into the store at ``root``; returns the months rewritten.
 
     ``batch`` maps table names to the batch's rows (any subset of the six raw
     tables). ``static`` supplies tables that never arrive in batches, such as
-    fixed dimension tables of a stream.
+    fixed dimension tables of a stream. ``hot_keys`` carries the buyers and products with
+    very many rows from one merge to the next: pass an empty dict to have them found.
     """
     static = dict(static or {})
     batch = {t: conform(df, t) for t, df in batch.items()}
@@ -145,7 +148,7 @@ def merge_batch(
 
     orders_raw = _read_parquet(spark, f"{root}/raw/purchase_orders")
     if orders_raw is not None:
-        index = orders_raw.select("order_id", PART).where(F.col("order_id").isNotNull()).distinct()
+        index = orders_raw.select("order_id", PART).where(F.col("order_id").isNotNull())
     else:
         index = spark.createDataFrame([], f"order_id string, {PART} date")
     for table in ("order_items", "order_payments"):
@@ -182,7 +185,11 @@ def merge_batch(
         found = _raw(spark, root, table, months)
         scoped[table] = found if found is not None else _empty(spark, table)
     scoped["purchase_orders"] = scoped["purchase_orders"].where(F.col("order_status") == DELIVERED)
-    fresh = build_master(scoped).withColumn(PART, month_start("date"))
+    if hot_keys is None:
+        hot_keys = {}
+    if not hot_keys:
+        hot_keys.update(find_hot_keys(scoped))
+    fresh = build_master(scoped, hot_keys=hot_keys).withColumn(PART, month_start("date"))
     _write_months(fresh, f"{root}/fact")
     written = spark.read.parquet(f"{root}/fact").where(F.col(PART).isin(months))
     for name, partial in rollup_partials(written).items():

@@ -52,15 +52,22 @@ def tagged_stream(spark: SparkSession, sources: Mapping[str, str], max_files_per
     return out
 
 
+#: Batches after which buyers and products with very many rows are looked for again.
+HOT_KEY_BATCHES = 50
+
+
 def merge_micro_batch(root: str, static: Mapping[str, DataFrame]):
     """The ``foreachBatch`` function: split a micro-batch by table and merge it."""
+    hot_keys: dict = {}
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        if batch_id % HOT_KEY_BATCHES == 0:
+            hot_keys.clear()
         spark = batch.sparkSession
         batch = batch.persist()
         try:
             tables = {t: batch.where(F.col(TAG) == t).select(f"{t}.*") for t in STREAMED}
-            fact_store.merge_batch(spark, root, batch_id, tables, static)
+            fact_store.merge_batch(spark, root, batch_id, tables, static, hot_keys)
         finally:
             batch.unpersist()
 
