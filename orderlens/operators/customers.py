@@ -201,6 +201,26 @@ def segment_migration(monthly: DataFrame) -> DataFrame:
     )
 
 
+def segment_outcomes(master: DataFrame, days: int = 90) -> DataFrame:
+    """What the customers of each segment bought in the last ``days`` days, scored by what was known before.
+
+    Customers who first bought in those days have no segment. ``master`` is read several times.
+    """
+    latest = master.agg(F.max("date")).first()[0]
+    cut = F.date_sub(F.lit(latest).cast("date"), days)
+    scored = rfm_segments(master.where(F.col("date") <= cut)).select("customer_id", "segment", F.col("monetary").cast("decimal(38,2)").alias("_past"))
+    later = master.where((F.col("date") > cut) & F.col("customer_id").isNotNull()).groupBy("customer_id")
+    bought = later.agg(F.countDistinct("order_id").alias("_orders"), F.sum("payment_value").alias("_spent"))
+    return scored.join(bought, "customer_id", "full").groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.coalesce(F.sum("_past").cast("double"), F.lit(0.0)).alias("past_monetary"),
+        F.count("_orders").alias("buyers"),
+        (F.count("_orders") * 100.0 / F.count(F.lit(1))).cast("double").alias("buyers_pct"),
+        F.coalesce(F.sum("_orders"), F.lit(0)).alias("later_orders"),
+        F.coalesce(F.sum("_spent").cast("double"), F.lit(0.0)).alias("later_revenue"),
+    )
+
+
 def segment_counts(segments: DataFrame) -> DataFrame:
     """Customers per segment; rank 1 the largest, ties by segment name."""
     counts = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"))

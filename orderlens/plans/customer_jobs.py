@@ -56,6 +56,12 @@ def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.segment_migration(customers.monthly_segments(master(spark, source_dir)))
 
 
+def segment_outcomes(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Whether segments tell good customers from lost ones: what each bought in the 90 days after scoring."""
+    path = output_dir(spark, "segment_outcomes", out)
+    return finish_run(write_table(customers.segment_outcomes(master(spark, source_dir, materialise=True)), path), path)
+
+
 def segments_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.segments_by_state(_segments(spark, source_dir), tables(spark, source_dir)["customers"])
 

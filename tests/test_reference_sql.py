@@ -2,11 +2,11 @@
 
 import pytest
 
-from orderlens.plans import customer_jobs, exploration, forecasting, ingest, series_features
+from orderlens.plans import customer_jobs, exploration, forecasting, ingest, operations, series_features
 from orderlens.plans.sql import query_names, reference_sql
 from tests.compare import diff_rows, duckdb_rows
 
-MODULES = (exploration, series_features, customer_jobs, forecasting, ingest)
+MODULES = (exploration, series_features, customer_jobs, forecasting, ingest, operations)
 
 
 def _job(name):
