@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
@@ -85,3 +87,26 @@ def forecast_revenue(
     predicted = step_forward(long_enough, fit(features), last, days, keys)
     both = predicted.join(repeated_week(long_enough, last, days, keys), [*keys, "date"])
     return both.select(*keys, "date", F.datediff("date", F.lit(last)).alias("horizon"), "baseline", "predicted")
+
+
+def replay_forecasts(
+    daily: DataFrame, days_back: Sequence[int], days: int = HORIZON, fit: Callable[[DataFrame], Model] = models.fit_forest
+) -> DataFrame:
+    """``forecast_revenue`` as it would have been made so many ``days_back`` from the last day, with what came.
+
+    Columns: start_date (the last day known then), horizon, date, actual, baseline, predicted.
+    The starts don't depend on each other, so their fits and rounds run side by side.
+    """
+    last = daily.agg(F.max("date")).first()[0]
+    if last is None:
+        raise ValueError("no revenue to forecast from")
+
+    def replay(start: dt.date) -> DataFrame:
+        made = forecast_revenue(daily.where(F.col("date") <= F.lit(start)), days, fit=fit)
+        return made.join(daily.select("date", F.col("revenue").alias("actual")), "date").select(
+            F.lit(start).alias("start_date"), "horizon", "date", "actual", "baseline", "predicted"
+        )
+
+    starts = [last - dt.timedelta(back) for back in days_back]
+    with ThreadPoolExecutor(max_workers=max(len(starts), 1)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(replay, starts))

@@ -13,12 +13,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.metrics import error_metrics
 from orderlens.operators import evaluation, forecast, models, series, stats
 from orderlens.plans.common import daily, features, master, write_table
 from orderlens.runtime import cut_lineage, finish_run, output_dir
 
 FOLDS = 5
 HOLDOUT_DAYS = 90
+REPLAYED_STARTS = (30, 60, 90, 120, 150)
 FOLD_PARALLELISM = 5
 
 
@@ -164,3 +166,12 @@ def category_revenue_forecast(spark: SparkSession, source_dir: str, out: str | N
     last = sales.agg(F.max("date")).first()[0]
     days = cut_lineage(series.daily_series(sales, ["category_en"], until=last))
     return finish_run(write_table(forecast.forecast_revenue(days, keys=["category_en"]), path), path)
+
+
+def forecast_horizon_backtest(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """How far ahead the revenue forecast can be trusted: forecasts from five past days, and their errors by horizon."""
+    root = output_dir(spark, "forecast_horizon_backtest", out)
+    made = write_table(forecast.replay_forecasts(cut_lineage(daily(spark, source_dir)), REPLAYED_STARTS), f"{root}/forecasts")
+    errors = [made.groupBy("horizon").agg(*error_metrics("actual", c)).select(F.lit(name).alias("model"), "*") for name, c in (("forest", "predicted"), ("baseline", "baseline"))]
+    write_table(reduce(DataFrame.unionByName, errors), f"{root}/errors_by_horizon")
+    return finish_run(made, root)

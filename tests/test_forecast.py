@@ -66,3 +66,14 @@ def test_revenue_forecast_repeats_the_last_week_and_itself(spark, data_dir, tmp_
     trained = [r.revenue for r in daily[30:]]
     assert all(min(trained) <= r.predicted <= max(trained) for r in got)
     assert got == forecasting.revenue_forecast(spark, source, str(tmp_path / "out")).orderBy("horizon").collect()
+
+
+def test_replayed_forecasts_know_nothing_of_later_days(spark):
+    days = _series(spark, {"a": [(5 * k) % 37 + k for k in range(110)]}).drop("shop")
+    formula = Formula("rolling_mean_14 + lag_7")
+    got = forecast.replay_forecasts(days, (30, 60), fit=lambda features: formula).orderBy("start_date", "horizon").collect()
+    assert len(got) == 60 and {r.start_date for r in got} == {LAST - dt.timedelta(30), LAST - dt.timedelta(60)}
+    actual = {r.date: r.revenue for r in days.collect()}
+    assert all(r.actual == actual[r.date] and r.date == r.start_date + dt.timedelta(r.horizon) for r in got)
+    alone = forecast.forecast_revenue(days.where(F.col("date") <= F.lit(LAST - dt.timedelta(60))), fit=lambda features: formula)
+    assert [(r.baseline, r.predicted) for r in got[:30]] == [(r.baseline, r.predicted) for r in alone.orderBy("horizon").collect()]
