@@ -12,7 +12,6 @@ in blocks of at most ``BLOCK_BYTES`` of text, each matched with all documents.
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 from functools import reduce
@@ -28,44 +27,61 @@ from orderlens.llm import hashing
 BLOCK_BYTES = 4 << 20
 
 
+def _free_runs(sums: np.ndarray, used: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the runs of ``length`` words without a used one."""
+    before = np.zeros(len(sums), np.int64)
+    np.cumsum(used, out=before[1:])
+    starts = np.flatnonzero(before[length:] == before[:-length])
+    return starts, hashing.spans(sums, starts, starts + length)
+
+
 def tiles(doc: np.ndarray, item: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
     """Greedy tiling of two word-hash arrays: (length, place in doc, place in item), longest first.
 
     Of equally long matches the first in the document, then in the item, is taken.
+    The greatest length is searched for on hashes of all runs that are still free, so
+    that texts which repeat themselves need no list of their equal places.
     """
-    places: dict[int, list[int]] = {}
-    for j, h in enumerate(hashing.shingles(item, min_match).tolist()):
-        places.setdefault(h, []).append(j)
-    in_doc = hashing.shingles(doc, min_match)
-    hits = np.flatnonzero(np.isin(in_doc, np.fromiter(places, np.uint64, len(places))))
-    runs: dict[int, list[int]] = {}  # by diagonal: length, place in doc of the match that is growing
-    queue: list[tuple[int, int, int]] = []
-    for i in hits.tolist():
-        for j in places[int(in_doc[i])]:
-            run = runs.get(i - j)
-            if run and run[1] + run[0] - min_match + 1 == i:
-                run[0] += 1
+    sums = hashing.value_sums(doc), hashing.value_sums(item)
+    used = np.zeros(len(doc), bool), np.zeros(len(item), bool)
+
+    def matches(length: int) -> tuple[np.ndarray, ...]:
+        """Starts and hashes of the shared runs in ``doc``, and those of all runs in ``item``."""
+        (starts, runs), (places, known) = (_free_runs(s, u, length) for s, u in zip(sums, used, strict=True))
+        ordered = np.sort(known)
+        shared = ordered[np.minimum(np.searchsorted(ordered, runs), len(ordered) - 1)] == runs if len(ordered) else np.zeros(len(runs), bool)
+        return starts[shared], runs[shared], places, known
+
+    found: list[tuple[int, int, int]] = []
+    longest = min(len(doc), len(item))
+    while longest >= min_match and len((best := matches(min_match))[0]):
+        # A match of n words more begins with n + 1 shared runs in a row.
+        ends = np.append(np.flatnonzero(np.diff(best[0]) > 1), len(best[0]) - 1)
+        high = min(longest, int(np.diff(ends, prepend=-1).max()) + min_match - 1)
+        low, length = min_match, high
+        while low < high:
+            tried = matches(length)
+            if len(tried[0]):
+                low, best = length, tried
             else:
-                if run:
-                    queue.append((-run[0], run[1], run[1] - i + j))
-                runs[i - j] = [min_match, i]
-    queue += [(-length, i, i - diagonal) for diagonal, (length, i) in runs.items()]
-    heapq.heapify(queue)
-    used_doc, used_item, found = set(), set(), []
-    while queue:
-        length, i, j = heapq.heappop(queue)
-        free = [k for k in range(-length) if i + k not in used_doc and j + k not in used_item]
-        if len(free) == -length:
-            used_doc.update(range(i, i - length))
-            used_item.update(range(j, j - length))
-            found.append((-length, i, j))
-            continue
-        start = 0
-        for k in range(1, len(free) + 1):  # what is left of a match that others overlap
-            if k == len(free) or free[k] != free[k - 1] + 1:
-                if k - start >= min_match:
-                    heapq.heappush(queue, (start - k, i + free[start], j + free[start]))
-                start = k
+                high = length - 1
+            length = (low + high + 1) // 2
+        starts, runs, places, known = best
+        waiting: dict[int, list[int]] = {}  # places in the item of each run, the first one last
+        for j, run in zip(places[::-1].tolist(), known[::-1].tolist(), strict=True):
+            waiting.setdefault(run, []).append(j)
+        stop = 0
+        for i, run in zip(starts.tolist(), runs.tolist(), strict=True):
+            if i < stop:
+                continue
+            left = waiting[run]
+            while left and used[1][left[-1] : left[-1] + low].any():
+                left.pop()
+            if left:
+                j, stop = left.pop(), i + low
+                used[0][i:stop] = used[1][j : j + low] = True
+                found.append((low, i, j))
+        longest = low - 1
     return found
 
 
@@ -127,8 +143,8 @@ def find_leaks(
 
     Columns: the two ids, ``coverage``, ``item_words`` and ``tiles`` (length, word in
     the document, word in the item). Case and punctuation don't count. Items of
-    fewer than ``min_match`` words and null or empty texts match nothing. Repeated
-    rows give repeated pairs; an empty benchmark gives an empty result.
+    fewer than ``min_match`` words and null or empty texts match nothing. Texts of any
+    length are compared whole. Repeated rows give repeated pairs; an empty benchmark gives an empty result.
     """
     spark = docs.sparkSession
     found = []

@@ -39,16 +39,21 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def value_sums(values: np.ndarray) -> np.ndarray:
+    """Prefix sums over ``values`` (uint64) for ``spans``."""
+    powers, _ = _tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[: len(values)], out=sums[1:])
+    return sums
+
+
 def prefix(data: np.ndarray) -> np.ndarray:
     """Prefix sums over ``data`` (uint8) for ``spans``."""
-    powers, _ = _tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * powers[: len(data)], out=sums[1:])
-    return sums
+    return value_sums(_VALUES[data])
 
 
 def spans(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the byte ranges from ``starts`` to ``ends`` (exclusive)."""
+    """Hashes of the ranges from ``starts`` to ``ends`` (exclusive)."""
     _, inverse = _tables(len(sums))
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 

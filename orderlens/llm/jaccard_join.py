@@ -7,20 +7,26 @@
    common path at any depth, while less similar pairs part. Buckets with a single
    class are left at every depth. ``RUNS`` independent trees bring the chance that
    a pair at the threshold meets to over 99 %; more similar pairs meet almost surely.
-3. Classes that met, straight or through others, form a small cluster. All its
-   pairs are compared exactly, on their whole shingle sets. A large cluster is
-   split into pairs of blocks, each a task of bounded size that returns a count of
-   links for each class and not the links themselves.
+3. Classes that met, straight or through others, form a cluster. A cluster of more
+   than ``BLOCK`` classes is split again: its classes walk ``FINE_DEPTH`` steps
+   through as many trees as ``RECALL`` needs there, and two that meet stay together
+   only if their MinHash values agree about as often as the threshold says. Texts
+   from one template thus part, while near copies stay together.
+4. All pairs of a cluster are compared exactly, on their whole shingle sets. If it is
+   still large, it is compared by pairs of blocks, each a group of bounded size that
+   returns a count of links for each class and not the links themselves.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from orderlens.llm import hashing
 from orderlens.llm.frames import materialise, numbered
@@ -29,6 +35,9 @@ from orderlens.llm.graph import components
 WIDTH = 128
 RUNS = 16
 DEPTHS = (2, 8)
+FINE_DEPTH = 16
+#: Least chance that a pair at the threshold meets when a large cluster is split.
+RECALL = 0.999
 #: Classes in a block of a cluster.
 BLOCK = 400
 
@@ -67,9 +76,18 @@ def _sketch(n: int):
     return run
 
 
-def paths(sketch: np.ndarray, depth: int, threshold: float) -> np.ndarray:
-    """Distinct paths of ``depth`` steps through the ``RUNS`` trees."""
-    at = hashing.mix(np.arange(1, RUNS + 1, dtype=np.uint64))
+def runs_for(recall: float, depth: int, threshold: float) -> int:
+    """Number of trees in which a pair at the threshold shares a path of ``depth`` steps with a chance of ``recall``."""
+    lost, fork = 0.0, min(1 / threshold - 1, 1.0)
+    for _ in range(depth):
+        parted = 1 - threshold + threshold * lost  # one pick differs, or agrees and leads nowhere
+        lost = (1 - fork) * parted + fork * parted**2
+    return max(1, math.ceil(math.log(1 - recall) / math.log(lost))) if lost else 1
+
+
+def paths(sketch: np.ndarray, depth: int, threshold: float, runs: int = RUNS) -> np.ndarray:
+    """Distinct paths of ``depth`` steps through ``runs`` trees."""
+    at = hashing.mix(np.arange(1, runs + 1, dtype=np.uint64))
     for _ in range(depth):
         draw = hashing.mix(at)
         first = (draw & np.uint64(WIDTH - 1)).astype(np.int64)
@@ -80,11 +98,11 @@ def paths(sketch: np.ndarray, depth: int, threshold: float) -> np.ndarray:
     return np.unique(at)
 
 
-def _paths(depth: int, threshold: float):
+def _paths(depth: int, threshold: float, runs: int = RUNS):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes = batch.column(0).to_numpy()
-            found = [paths(np.frombuffer(s.as_buffer(), np.uint32), depth, threshold) for s in batch.column(1)]
+            found = [paths(np.frombuffer(s.as_buffer(), np.uint32), depth, threshold, runs) for s in batch.column(1)]
             if found:
                 node = np.repeat(nodes, [len(x) for x in found])
                 yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(np.concatenate(found).view(np.int64))], ["node", "path"])
@@ -92,6 +110,13 @@ def _paths(depth: int, threshold: float):
     return run
 
 
+@F.arrow_udf(DoubleType())
+def _agreement(a: pa.Array, b: pa.Array) -> pa.Array:
+    """Share of equal MinHash values, which estimates the Jaccard similarity."""
+    pairs = zip(a, b, strict=True)
+    return pa.array([float(np.mean(np.frombuffer(x.as_buffer(), np.uint32) == np.frombuffer(y.as_buffer(), np.uint32))) for x, y in pairs], pa.float64())
+
+
 def _sets(n: int):
     @F.arrow_udf("binary")
     def run(texts: pa.Array) -> pa.Array:
@@ -143,15 +168,36 @@ def _links(threshold: float):
     return run
 
 
+def _meetings(sketches: DataFrame, walk) -> DataFrame:
+    """(node, head): each class on a path of several, and the first class there."""
+    walked = sketches.mapInArrow(walk, "node long, path long")
+    heads = walked.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("head")).where("n > 1")
+    return walked.join(heads, "path").select("node", "head")
+
+
+def _split(clusters: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """``clusters`` with those of more than ``BLOCK`` classes parted by longer paths; classes that meet none there go."""
+    large = materialise(clusters.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK).select("component"), "large")
+    if large.isEmpty():
+        return clusters
+    members = clusters.join(large, "component").select("node")
+    sketches = materialise(classes.join(members, "node").select("node", "sketch"), "large-sketches")
+    walk = _paths(FINE_DEPTH, threshold, runs_for(RECALL, FINE_DEPTH, threshold))
+    met = materialise(_meetings(sketches, walk).where("node <> head").distinct(), "fine-paths")
+    likely = threshold - 5 * math.sqrt(threshold * (1 - threshold) / WIDTH)  # five standard errors below
+    both = met.join(sketches, "node").join(sketches.select(F.col("node").alias("head"), F.col("sketch").alias("other")), "head")
+    alike = both.where(_agreement("sketch", "other") >= likely).select(F.col("node").alias("a"), F.col("head").alias("b"))
+    return clusters.join(large, "component", "left_anti").select("node", "component").union(components(materialise(alike, "alike")))
+
+
 def _clusters(classes: DataFrame, threshold: float) -> DataFrame:
     """(node, component) of the classes that meet another one on a path."""
     left = classes.where("sketch IS NOT NULL").select("node", "sketch")
     for depth in DEPTHS:
-        walked = left.mapInArrow(_paths(depth, threshold), "node long, path long")
-        heads = walked.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("head")).where("n > 1")
-        met = materialise(walked.join(heads, "path").select("node", "head"), "paths")
+        met = materialise(_meetings(left, _paths(depth, threshold)), "paths")
         left = left.join(met.select("node").distinct(), "node", "left_semi")
-    return components(met.select(F.col("node").alias("a"), F.col("head").alias("b")))
+    clusters = materialise(components(met.select(F.col("node").alias("a"), F.col("head").alias("b"))), "coarse-clusters")
+    return _split(clusters, classes, threshold)
 
 
 def _classified(docs: DataFrame, threshold: float, words: int, id_col: str, text_col: str) -> tuple[DataFrame, str, DataFrame]:

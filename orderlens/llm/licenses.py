@@ -98,10 +98,12 @@ def find_licenses(
     number of the word where its stretch begins, and the share of its shingles there.
 
     Case and punctuation don't count. Null and empty texts and notices match nothing.
-    Notices of fewer than five words must be there in full. Repeated rows are reported once.
+    Very long texts are searched whole; only the stretches around a match are moved. Notices of fewer than five words must be there in full. Repeated rows are reported once.
     """
     known = templates.dropDuplicates(["license", "notice"]).withColumn("shingles", shingles(F.col("notice"))).where(F.size("shingles") > 0)
-    seeds = [r[0] for r in known.select(F.explode("shingles")).distinct().collect()]
+    cut_notices = [r[0] for r in known.select("shingles").collect()]
+    seeds = sorted({s for found in cut_notices for s in found})
+    reach = max(map(len, cut_notices), default=0)
     cut = F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("shingles") - WINDOW + 1, F.lit(1))), lambda i: F.slice("shingles", i, WINDOW)
     )
@@ -116,12 +118,19 @@ def find_licenses(
     met = texts.withColumn("hits", hits).where(F.size("hits") > 0)
     half = WINDOW // 2
     numbers = F.array_distinct(F.flatten(F.transform("hits", lambda i: F.array(F.floor(i / half), F.greatest(F.floor(i / half) - 1, F.lit(0))))))
-    windows = met.select("id", "shingles", F.explode(numbers).alias("number")).withColumn("start", (F.col("number") * half).cast("int"))
-    banded = windows.select("id", "shingles", "start", F.inline(_bands(F.slice("shingles", F.col("start") + 1, WINDOW))))
+
+    def window(number: Column) -> Column:
+        """A window's start, and the stretch around it that the longest template can cover."""
+        start = (number * half).cast("int")
+        begin = F.greatest(start - reach, F.lit(0))
+        return F.struct(start.alias("start"), begin.alias("begin"), F.slice("shingles", begin + 1, 2 * reach + WINDOW).alias("stretch"))
+
+    windows = met.select("id", F.inline(F.transform(numbers, window)))
+    banded = windows.select("id", "start", "begin", "stretch", F.inline(_bands(F.slice("stretch", F.col("start") - F.col("begin") + 1, WINDOW))))
     pairs = banded.join(F.broadcast(in_templates), ["band", "least"]).dropDuplicates(["id", "start", "license", "notice"])
     size = F.size("template")
     first = F.greatest(F.col("start") - size, F.lit(0))
-    near = F.slice("shingles", first + 1, 2 * size + WINDOW)
+    near = F.slice("stretch", first - F.col("begin") + 1, 2 * size + WINDOW)
     share = F.size(F.array_intersect("template", near)) / F.size(F.array_distinct("template"))
     place = first + F.array_min(F.filter(F.transform("template", lambda s: F.array_position(near, s)), lambda p: p > 0)).cast("int") - 1
     best = F.struct(share.alias("containment"), (-place).alias("place")).alias("best")

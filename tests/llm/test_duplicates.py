@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -103,6 +104,67 @@ def test_block_pairs_count_each_link_once(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in got} == {(0, 49)}
 
 
+def test_texts_from_one_template_part(spark, monkeypatch):
+    """Sixty texts share half of their words; ten of them have a near copy."""
+    template = prose(50, 150)
+    texts = [f"{template} {prose(60 + k, 150)}" for k in range(60)]
+    texts += [f"{t} {prose(200 + k, 6)}" for k, t in enumerate(texts[:10])]
+    sizes = []
+    inner = jaccard_join._split
+
+    def split(clusters, classes, threshold):
+        parted = inner(clusters, classes, threshold)
+        sizes.extend(max([r[0] for r in c.groupBy("component").count().select("count").collect()]) for c in (clusters, parted))
+        return parted
+
+    monkeypatch.setattr(jaccard_join, "BLOCK", 5)
+    monkeypatch.setattr(jaccard_join, "_split", split)
+    got = {r.doc_id: (r.class_id, r.n_links) for r in jaccard_join.similarity_classes(documents(spark, texts)).collect()}
+    assert got == {k: (k % 60, int(k < 10 or k >= 60)) for k in range(70)}
+    assert sizes[0] > 5 >= sizes[1]
+
+
+def test_pairs_at_the_threshold_meet():
+    """Share of made-up pairs of sets at similarity 0.8 that share a path; the trees promise 0.999 on average."""
+    draw, depth = np.random.default_rng(5), jaccard_join.FINE_DEPTH
+    walks = [(jaccard_join.DEPTHS[-1], jaccard_join.RUNS), (depth, jaccard_join.runs_for(jaccard_join.RECALL, depth, 0.8))]
+    met = np.zeros(len(walks))
+    for _ in range(200):
+        values = draw.integers(0, 2**63, 500, dtype=np.uint64)
+        pair = [jaccard_join.minhashes(s) for s in (values[:450], np.append(values[:400], values[450:]))]
+        met += [len(np.intersect1d(*[jaccard_join.paths(s, d, 0.8, n) for s in pair])) > 0 for d, n in walks]
+    assert (met / 200 >= 0.95).all()
+
+
+def test_tiling_equals_brute_force():
+    """Texts of few different words, where matches overlap and repeat."""
+    draw = np.random.default_rng(6)
+    for _ in range(300):
+        kinds = draw.integers(0, 2**63, draw.integers(1, 5), dtype=np.uint64)
+        doc, item = (kinds[draw.integers(0, len(kinds), draw.integers(0, n))] for n in (40, 25))
+        least = int(draw.integers(1, 6))
+        free, want = [set(range(len(doc))), set(range(len(item)))], []
+        while True:
+            found = []
+            for i in range(len(doc)):
+                for j in range(len(item)):
+                    n = 0
+                    while i + n in free[0] and j + n in free[1] and doc[i + n] == item[j + n]:
+                        n += 1
+                    found.append((-n, i, j))
+            n, i, j = min(found, default=(0, 0, 0))
+            if -n < least:
+                break
+            want.append((-n, i, j))
+            free = [free[0] - set(range(i, i - n)), free[1] - set(range(j, j - n))]
+        assert decontaminate.tiles(doc, item, least) == want
+
+
+def test_very_long_repetitive_texts_are_tiled():
+    word = np.arange(1, 4, dtype=np.uint64)
+    assert decontaminate.tiles(np.tile(word, 40_000), np.tile(word, 30_000), 5) == [(90_000, 0, 0)]
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     items = [prose(20, 30), prose(21, 24), "too short", None, prose(22, 40)]
     a = items[0].split()

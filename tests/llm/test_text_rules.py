@@ -91,6 +91,15 @@ def test_each_notice_shows_its_own_license(spark):
     assert got == {k: {(name, 0)} for k, name in enumerate(want)} | {len(want): {("MIT", 30)}}
 
 
+def test_a_document_full_of_notices(spark):
+    """A thousand notices between other words, and an empty table."""
+    text = " ".join(f"{prose(k, 30)} Released under the MIT License." for k in range(1000)) + f" {prose(1, 20)} Licensed under CC BY 4.0."
+    docs = documents(spark, [text, None])
+    got = licenses.find_licenses(docs, licenses.notices(spark)).collect()
+    assert {(r.doc_id, r.license, r.place) for r in got} == {(0, "MIT", 30), (0, "CC-BY-4.0", 35_020)}
+    assert licenses.find_licenses(docs.limit(0), licenses.notices(spark)).count() == 0
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark, tmp_path):
     texts = [*ODD, *[prose(k, 20) for k in range(300)], *["the same text again"] * 300]
     ids = [None, 1, 1, *range(3, len(texts))]
