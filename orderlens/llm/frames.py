@@ -20,15 +20,18 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
-    """Send at most ``rows`` texts at a time to Python, unless the session asks for fewer.
+def bound_batches(spark: SparkSession, rows: int = 1000, size: str = "512k") -> None:
+    """Send at most ``rows`` texts and about ``size`` bytes at a time to Python, unless the session has its own limits.
 
-    Spark's default of 10,000 rows suits numbers; as many texts take a good part
-    of an executor's memory on both sides.
+    Spark's defaults of 10,000 rows and 64 MB suit numbers; as many texts, with what
+    is computed from them, take a good part of an executor's memory on both sides.
     """
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(setting)) <= rows:
         spark.conf.set(setting, str(rows))
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting) == "67108864b":  # Spark's default
+        spark.conf.set(setting, size)
 
 
 def fresh_name(columns: list[str], wanted: str) -> str:

@@ -98,7 +98,8 @@ def find_licenses(
     number of the word where its stretch begins, and the share of its shingles there.
 
     Case and punctuation don't count. Null and empty texts and notices match nothing.
-    Very long texts are searched whole; only the stretches around a match are moved. Notices of fewer than five words must be there in full. Repeated rows are reported once.
+    Very long texts are searched whole; only the stretches around a match are moved.
+    Notices of fewer than five words must be there in full. Repeated rows are reported once.
     """
     known = templates.dropDuplicates(["license", "notice"]).withColumn("shingles", shingles(F.col("notice"))).where(F.size("shingles") > 0)
     cut_notices = [r[0] for r in known.select("shingles").collect()]
