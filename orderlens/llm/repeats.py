@@ -104,12 +104,14 @@ _ARROW = pa.schema(
 )
 
 
-def _rank_anchors(size: int):
+def _rank_anchors(size: int, in_words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns: list[list[np.ndarray]] = [[] for _ in _ARROW]
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 data = np.frombuffer(text.as_buffer() or b"", np.uint8)
+                if in_words:
+                    data = hashing.written_words(data)[0].view(np.uint8)
                 for found in _anchors(data, size):
                     for column, values in zip(columns, (np.full(len(found[0]), row), *found), strict=True):
                         column.append(values)
@@ -231,16 +233,15 @@ def remove_repeats(
         raise ValueError(f"min_bytes must be at least {2 * CORE}, min_words {-(-2 * CORE // WORD)}")
     docs, row = numbered(docs, id_col)
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    if min_words is None:
-        long_texts = docs.select(F.col(row).alias("row"), data.alias("data")).where(F.length("data") >= size)
-    else:
-        long_texts = docs.where(F.length(data) >= min_words).select(F.col(row).alias("row"), _word_codes(data).alias("data"))
-    whole, still_open = _split(long_texts.mapInArrow(_rank_anchors(size), _RANKED), keep_first)
+    in_words = min_words is not None
+    long_texts = docs.select(F.col(row).alias("row"), data.alias("data")).where(F.length("data") >= (min_words if in_words else size))
+    whole, still_open = _split(long_texts.mapInArrow(_rank_anchors(size, in_words), _RANKED), keep_first)
 
     piece = F.substring(F.col("data"), F.col("start") + 1 - F.col("from"), F.col("stop") - F.col("start") - 1 + size)
     places = still_open.groupBy("row").agg(F.collect_list(F.struct("place", "start", "stop", "core")).alias("places"))
     pieces = materialise(
         long_texts.join(places.hint("shuffle_hash"), "row")
+        .select("row", (_word_codes("data") if in_words else F.col("data")).alias("data"), "places")
         .select("row", "data", F.lit(0).alias("from"), F.inline("places"))
         .select("row", "place", "start", "stop", "core", piece.alias("piece")),
         "repeat-edges",
@@ -259,7 +260,7 @@ def remove_repeats(
     results = {"n_bytes", "spans", "kept"}
     rest = [c for c in docs.columns if c.lower() not in results | {row.lower(), text_col.lower()}]
     keyed = docs.select(F.col(row).alias("row"), F.struct(*rest).alias("rest"), data.alias("data"))
-    cut = _cut(size, whole_characters, min_words is not None)
+    cut = _cut(size, whole_characters, in_words)
     return (
         keyed.join(found.hint("shuffle_hash"), "row", "left")
         .select("rest", cut("data", "pairs").alias("cut"))
