@@ -1,6 +1,6 @@
-"""Reports for running the marketplace: payments against charges, sellers, and deliveries.
+"""Reports for running the marketplace: payments against charges, sellers, deliveries, and baskets.
 
-They read raw orders, whatever becomes of them in the fact table. Items are summed up per
+All but the last read raw orders, whatever becomes of them in the fact table. Items are summed up per
 order before they are joined, so that a seller or a month with very many of them is added
 up in parts.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.calendar import elapsed_days, month_start
 from orderlens.operators.facts import DELIVERED, drop_repeats, find_hot_keys, order_payment_totals
 from orderlens.operators.joins import salted_join
+from orderlens.runtime import cut_lineage
 
 
 def _percent(part: Column, whole: Column) -> Column:
@@ -96,3 +97,20 @@ def delivery_performance(tables: Mapping[str, DataFrame], hot_keys: Mapping[str,
         F.percentile(days, 0.5).alias("median_days"),
         F.percentile(days, 0.9).alias("p90_days"),
     )
+
+
+def products_bought_together(master: DataFrame) -> DataFrame:
+    """Pairs of products that share an order of the fact table, and their lift over chance.
+
+    An order counts once for a product, however many units it has. ``lift`` is the number
+    of shared orders over the number to expect if products were bought independently.
+    """
+    lines = cut_lineage(master.select("order_id", "product_id").distinct())
+    total = lines.select("order_id").distinct().count()
+    a, b = (lines.select("order_id", F.col("product_id").alias(f"product_{x}")) for x in "ab")
+    pairs = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    for x in "ab":
+        alone = lines.groupBy(F.col("product_id").alias(f"product_{x}")).agg(F.count(F.lit(1)).alias(f"orders_{x}"))
+        pairs = pairs.join(alone, f"product_{x}")
+    lift = F.col("orders") * F.lit(float(total)) / (F.col("orders_a") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders", "orders_a", "orders_b", lift.alias("lift"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import operations
-from orderlens.plans.common import tables, write_table
+from orderlens.plans.common import master, tables, write_table
 from orderlens.runtime import finish_run, output_dir
 
 
@@ -25,3 +25,9 @@ def delivery_performance(spark: SparkSession, source_dir: str, out: str | None =
     """Where and when orders arrive later than promised."""
     path = output_dir(spark, "delivery_performance", out)
     return finish_run(write_table(operations.delivery_performance(tables(spark, source_dir)), path), path)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str, out: str | None = None) -> DataFrame:
+    """Products that are bought in one order more often than by chance, for promotions and bundles."""
+    path = output_dir(spark, "products_bought_together", out)
+    return finish_run(write_table(operations.products_bought_together(master(spark, source_dir)), path), path)

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import customers, evaluation, facts, features, reports, series, stats
+from orderlens.operators import customers, evaluation, facts, features, operations, reports, series, stats
 from orderlens.plans import exploration, ingest, series_features
 from orderlens.runtime import latest_run
 from tests.fixtures import seven_orders
@@ -158,3 +158,12 @@ def test_csv_exports_become_a_fact_table(spark, source, tmp_path):
     assert {r.table_name: (r.rows_read, r.repeated, r.rows_written) for r in summary}["order_items"] == (14, 7, 7)
     again = ingest.csv_to_fact_table(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert again.exceptAll(got).count() == got.exceptAll(again).count() == 0
+
+
+def test_products_bought_together(spark):
+    """Four baskets: a and b (a twice), a b c, a alone, and c alone."""
+    rows = [("o1", "a"), ("o1", "a"), ("o1", "b"), ("o2", "c"), ("o2", "b"), ("o2", "a"), ("o3", "a"), ("o4", "c")]
+    master = spark.createDataFrame(rows, "order_id string, product_id string")
+    got = operations.products_bought_together(master).collect()
+    _close(got, [("a", "b", 2, 3, 2, 4 / 3), ("a", "c", 1, 3, 2, 2 / 3), ("b", "c", 1, 2, 2, 1.0)])
+    assert operations.products_bought_together(master.limit(0)).count() == 0
