@@ -172,7 +172,8 @@ def _meetings(sketches: DataFrame, walk) -> DataFrame:
     """(node, head): each class on a path of several, and the first class there."""
     walked = sketches.mapInArrow(walk, "node long, path long")
     heads = walked.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("head")).where("n > 1")
-    return walked.join(heads, "path").select("node", "head")
+    # Spark takes the paths for no larger than the sketches that they come from, and would broadcast them.
+    return walked.join(heads.hint("merge"), "path").select("node", "head")
 
 
 def _split(clusters: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
