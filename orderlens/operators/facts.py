@@ -8,8 +8,8 @@ where a translation exists, the buyer's state and city, and purchase-time parts.
 Plan shape: orders, items and payments are de-duplicated on their row keys with
 map-side partial aggregation, so a group of copies collapses before any shuffle.
 Order-level work (status filter, payment totals, buyer lookup) happens before
-the item join, so the item rows are shuffled only for the order join and the
-product join. Buyer and product joins are salted on hot keys.
+the item join. Items meet their products first, while their rows are narrow, and
+then their orders. Buyer and product joins are salted on hot keys.
 """
 
 from __future__ import annotations
@@ -79,13 +79,15 @@ def drop_repeats(df: DataFrame, table: str) -> DataFrame:
     return df.distinct()
 
 
-def order_payment_totals(payments: DataFrame) -> DataFrame:
+def order_payment_totals(payments: DataFrame, repeats: bool = True) -> DataFrame:
     """Total paid per order over its (de-duplicated) payment rows; a NULL value counts 0.
 
     Columns: order_id, payment_value decimal(22,2). Orders without payment rows
-    are absent.
+    are absent. Turn ``repeats`` off for a table that holds each row once.
     """
-    p = drop_repeats(payments.select("order_id", "payment_sequential", "payment_value"), "order_payments")
+    p = payments.select("order_id", "payment_sequential", "payment_value")
+    if repeats:
+        p = drop_repeats(p, "order_payments")
     return (
         p.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
@@ -135,7 +137,10 @@ def find_hot_keys(tables: Mapping[str, DataFrame], buckets: int | None = None) -
 
 
 def build_master(
-    tables: Mapping[str, DataFrame], buckets: int | None = None, hot_keys: Mapping[str, Mapping] | None = None
+    tables: Mapping[str, DataFrame],
+    buckets: int | None = None,
+    hot_keys: Mapping[str, Mapping] | None = None,
+    repeats: bool = True,
 ) -> DataFrame:
     """The item-level fact table of delivered, paid orders (see the module docstring).
 
@@ -143,12 +148,14 @@ def build_master(
     ``products``, whose buyer is in ``customers`` and whose order has at least
     one payment row. A product or buyer holding more than ``1 / buckets`` of
     the rows (default: the shuffle partition count) is salted in its join. ``hot_keys``
-    from an earlier ``find_hot_keys`` spares the jobs that look for them.
+    from an earlier ``find_hot_keys`` spares the jobs that look for them. Turn ``repeats``
+    off for tables that hold each row once: nothing is then shuffled to find copies.
     """
     hot = hot_keys if hot_keys is not None else find_hot_keys(tables, buckets)
+    once = drop_repeats if repeats else lambda df, _: df
     orders = tables["purchase_orders"].select(*ORDER_COLUMNS)
-    delivered = drop_repeats(orders.where(F.col("order_status") == DELIVERED), "purchase_orders")
-    paid = order_payment_totals(tables["order_payments"])
+    delivered = once(orders.where(F.col("order_status") == DELIVERED), "purchase_orders")
+    paid = order_payment_totals(tables["order_payments"], repeats)
     buyers = tables["customers"].select("customer_id", "customer_state", "customer_city")
 
     # Buyers first: the payment join and the item join then share one
@@ -162,20 +169,19 @@ def build_master(
     )
     order_level = order_level.join(paid, "order_id", "inner")
 
-    items = drop_repeats(
+    # Products join the narrow item rows, so the order's columns are not shuffled again.
+    items = once(
         tables["order_items"].select("order_id", "order_item_id", "product_id", "price", "freight_value"),
         "order_items",
     )
-    item_level = items.join(order_level, "order_id", "inner")
-
-    products = product_categories(tables["products"], tables["category_translation"])
-    joined = salted_join(
-        item_level,
-        products,
+    listed = salted_join(
+        items,
+        product_categories(tables["products"], tables["category_translation"]),
         "product_id",
         spread_by=["order_id", "order_item_id"],
         hot=hot["product_id"],
     )
+    joined = listed.join(order_level, "order_id", "inner")
     parts = [c for c in purchase_parts("order_purchase_timestamp")]
     return joined.select(
         *[c for c in MASTER_COLUMNS[:17]],

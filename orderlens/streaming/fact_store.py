@@ -4,19 +4,20 @@ Layout under ``root`` (all partitioned by purchase month, ``fact_month``):
 
 - ``raw/purchase_orders/batch=<id>/fact_month=<m>``: orders as received;
 - ``raw/order_items/...`` and ``raw/order_payments/...``: items and payments as
-  received, filed under the purchase month of their order;
-- ``pending/<table>/batch=<id>``: the items or payments whose order has not
-  arrived yet, as a snapshot after each batch;
+  received, filed under the purchase month of their order. Those whose order has
+  not arrived yet wait without a month; each batch takes along all that still wait;
 - ``raw/<dimension>/batch=<id>``: product, customer and translation rows;
 - ``fact/fact_month=<m>``: the fact table;
 - ``rollups/<name>/fact_month=<m>``: per-month partial roll-ups (daily,
   monthly and weekday-by-hour revenue with row counts).
 
+- ``merged``: the ids of the batches whose merge has ended.
+
 ``merge_batch`` writes the batch's raw rows under its batch id, files each
-incoming or pending item and payment under its order's month (or keeps it
-pending), and collects the months the batch can change: months of its orders,
-of the items and payments it filed, and of orders reached through changed
-customers or products. Only those months are recomputed, from the raw rows of
+incoming or waiting item and payment under its order's month (or lets it wait on),
+and collects the months the batch can change: months that got orders, items or
+payments which no merged batch had brought before, and months of orders reached
+through new customer or product rows. Only those months are recomputed, from the raw rows of
 those months (partition pruning keeps the reads to them), and replaced with
 dynamic partition overwrite; their roll-up partitions are rebuilt from the new
 fact rows. Every step is a deterministic function of the raw rows of batches
@@ -30,6 +31,7 @@ most one row per day, month or weekday-hour cell of each month.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +40,6 @@ from pyspark.sql import functions as F
 from orderlens.functions.calendar import month_start
 from orderlens.operators.facts import DELIVERED, MASTER_COLUMNS, build_master, find_hot_keys
 from orderlens.operators.series import fill_days
-from orderlens.runtime import cut_lineage
 from orderlens.sources.tables import TABLE_SCHEMAS, conform
 
 PART = "fact_month"
@@ -65,13 +66,13 @@ def _empty(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _raw(spark: SparkSession, root: str, table: str, months: list | None = None) -> DataFrame | None:
-    """Raw rows of ``table`` received so far (optionally of ``months`` only), repeats removed."""
+    """Raw rows of ``table`` received so far, repeats included (optionally of ``months`` only)."""
     df = _read_parquet(spark, f"{root}/raw/{table}")
     if df is None:
         return None
     if months is not None and PART in df.columns:
         df = df.where(F.col(PART).isin(months))
-    return conform(df.drop("batch", PART), table).distinct()
+    return conform(df.drop("batch", PART), table)
 
 
 def fact_table(spark: SparkSession, root: str) -> DataFrame:
@@ -86,37 +87,58 @@ def _write_months(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path)
 
 
-def _months(df: DataFrame) -> set:
-    return {r[0] for r in df.select(PART).distinct().collect() if r[0] is not None}
+def _months(df: DataFrame | None) -> set:
+    return {r[0] for r in df.select(PART).distinct().collect() if r[0] is not None} if df is not None else set()
+
+
+def _new_rows(spark: SparkSession, root: str, table: str, batch_id: int, by: str, months: set | None = None) -> DataFrame | None:
+    """The values of ``by`` in raw rows of this batch that no other merged batch holds.
+
+    Rows are told apart by 96 bits of hashes, so that whole rows need not be shuffled.
+    """
+    df = _read_parquet(spark, f"{root}/raw/{table}")
+    if df is None:
+        return None
+    merged = _read_parquet(spark, f"{root}/merged")
+    ended = {r[0] for r in merged.distinct().collect()} - {batch_id} if merged is not None else set()
+    begun = {r[0] for r in df.select("batch").distinct().collect()}
+    if months is not None:
+        df = df.where(F.col(PART).isin(months))
+    columns = [F.col(f"`{c}`") for c in df.columns if c not in ("batch", PART)]
+    known = ~F.col("batch").isin(begun - ended)
+    rows = df.where(known | (F.col("batch") == batch_id)).groupBy(by, F.xxhash64(*columns), F.hash(*columns))
+    return rows.agg(F.max(known).alias("_known")).where(~F.col("_known")).select(by).distinct()
+
+
+def _file(spark: SparkSession, root: str, batch_id: int, table: str, rows: DataFrame) -> set:
+    """Write a batch's ``rows`` under their months; returns the months that got new rows."""
+    path = f"{root}/raw/{table}/batch={batch_id}"
+    rows.write.mode("overwrite").partitionBy(PART).parquet(path)
+    months = _months(_read_parquet(spark, path))
+    return _months(_new_rows(spark, root, table, batch_id, PART, months)) if months else months
 
 
-def _latest_pending(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame | None:
-    """The pending snapshot written by the latest batch before ``batch_id``."""
-    df = _read_parquet(spark, f"{root}/pending/{table}")
+def _waiting(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame | None:
+    """The rows that still waited for their order after the latest batch before ``batch_id``."""
+    df = _read_parquet(spark, f"{root}/raw/{table}")
     if df is None:
         return None
     prev = df.where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
     if prev is None:
         return None
-    return conform(df.where(F.col("batch") == prev).drop("batch"), table)
+    return conform(df.where((F.col("batch") == prev) & F.col(PART).isNull()).drop("batch", PART), table)
 
 
 def _file_linked(spark: SparkSession, root: str, batch_id: int, table: str, incoming: DataFrame | None, index: DataFrame) -> set:
-    """File incoming and pending rows of ``table`` under their order's month; keep the rest pending.
+    """File incoming and waiting rows of ``table`` under their order's month; the rest go on waiting.
 
-    Returns the months that received rows.
+    Returns the months that got new rows.
     """
-    pending = _latest_pending(spark, root, table, batch_id)
-    parts = [d for d in (incoming, pending) if d is not None]
+    parts = [d for d in (incoming, _waiting(spark, root, table, batch_id)) if d is not None]
     if not parts:
         return set()
-    candidates = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    wanted = index.join(candidates.select("order_id"), "order_id", "left_semi").distinct()  # only this batch's orders
-    linked = cut_lineage(candidates.distinct().join(wanted, "order_id", "left"))
-    filed = linked.where(F.col(PART).isNotNull())
-    filed.write.mode("overwrite").partitionBy(PART).parquet(f"{root}/raw/{table}/batch={batch_id}")
-    linked.where(F.col(PART).isNull()).drop(PART).write.mode("overwrite").parquet(f"{root}/pending/{table}/batch={batch_id}")
-    return _months(filed)
+    rows = reduce(DataFrame.unionByName, parts).where(F.col("order_id").isNotNull())
+    return _file(spark, root, batch_id, table, rows.join(index, "order_id", "left"))
 
 
 def merge_batch(
@@ -140,15 +162,15 @@ def merge_batch(
 
     if "purchase_orders" in batch:
         dated = batch["purchase_orders"].withColumn(PART, month_start(F.to_date("order_purchase_timestamp")))
-        dated.write.mode("overwrite").partitionBy(PART).parquet(f"{root}/raw/purchase_orders/batch={batch_id}")
-        affected |= _months(dated)
+        affected |= _file(spark, root, batch_id, "purchase_orders", dated)
     for table in DIMENSIONS:
         if table in batch:
             batch[table].write.mode("overwrite").parquet(f"{root}/raw/{table}/batch={batch_id}")
 
     orders_raw = _read_parquet(spark, f"{root}/raw/purchase_orders")
     if orders_raw is not None:
-        index = orders_raw.select("order_id", PART).where(F.col("order_id").isNotNull())
+        known = orders_raw.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.collect_set(PART).alias("_months"))
+        index = known.select("order_id", F.explode("_months").alias(PART))
     else:
         index = spark.createDataFrame([], f"order_id string, {PART} date")
     for table in ("order_items", "order_payments"):
@@ -157,19 +179,22 @@ def merge_batch(
     dims = {}
     for table in DIMENSIONS:
         found = _raw(spark, root, table)
+        if found is not None:
+            found = found.distinct()
         if table in static:
             base = conform(static[table], table)
             found = base if found is None else base.unionByName(found).distinct()
         dims[table] = found if found is not None else _empty(spark, table)
 
-    if "customers" in batch and orders_raw is not None:
-        reached = orders_raw.join(batch["customers"].select("customer_id"), "customer_id", "left_semi")
+    open_months = _months(orders_raw) - affected  # changed customers and products can reach no others
+    if "customers" in batch and open_months:
+        reached = orders_raw.join(_new_rows(spark, root, "customers", batch_id, "customer_id"), "customer_id", "left_semi")
         affected |= _months(reached)
     product_keys = []
-    if "products" in batch:
-        product_keys.append(batch["products"].select("product_id"))
-    if "category_translation" in batch:
-        names = batch["category_translation"].select("product_category_name")
+    if "products" in batch and open_months:
+        product_keys.append(_new_rows(spark, root, "products", batch_id, "product_id"))
+    if "category_translation" in batch and open_months:
+        names = _new_rows(spark, root, "category_translation", batch_id, "product_category_name")
         product_keys.append(dims["products"].join(names, "product_category_name", "left_semi").select("product_id"))
     items_raw = _read_parquet(spark, f"{root}/raw/order_items")
     if product_keys and items_raw is not None:
@@ -179,6 +204,7 @@ def merge_batch(
 
     months = sorted(affected)
     if not months:
+        _end_merge(spark, root, batch_id)
         return []
     scoped = dict(dims)
     for table in ("purchase_orders", "order_items", "order_payments"):
@@ -194,9 +220,15 @@ def merge_batch(
     written = spark.read.parquet(f"{root}/fact").where(F.col(PART).isin(months))
     for name, partial in rollup_partials(written).items():
         _write_months(partial, f"{root}/rollups/{name}")
+    _end_merge(spark, root, batch_id)
     return months
 
 
+def _end_merge(spark: SparkSession, root: str, batch_id: int) -> None:
+    ended = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"))
+    ended.coalesce(1).write.mode("append").parquet(f"{root}/merged")
+
+
 def rollup_partials(fact: DataFrame) -> dict[str, DataFrame]:
     """Per-month partial sums and row counts of the revenue roll-ups."""
     rev = F.sum("payment_value").alias("revenue")
