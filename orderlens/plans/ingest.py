@@ -95,4 +95,4 @@ def csv_to_fact_table(
     base = out or root
     _ingest(spark, raw, output_dir(spark, "ingest", f"{base}/ingest"))
     clean = read_tables(spark, f"{latest_run(spark, f'{base}/ingest')}/clean")
-    return finish_run(write_table(build_master(clean), f"{root}/master_table"), root)
+    return finish_run(write_table(build_master(clean, repeats=False), f"{root}/master_table"), root)
