@@ -38,13 +38,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import month_start
-from orderlens.operators.facts import DELIVERED, MASTER_COLUMNS, build_master, find_hot_keys
+from orderlens.operators.facts import DELIVERED, MASTER_COLUMNS, ORDER_COLUMNS, build_master, find_hot_keys
 from orderlens.operators.series import fill_days
+from orderlens.runtime import cut_lineage
 from orderlens.sources.tables import TABLE_SCHEMAS, conform
 
 PART = "fact_month"
 DIMENSIONS = ("products", "customers", "category_translation")
 
+#: Columns of the raw tables that the fact table is built from.
+FACT_COLUMNS: dict[str, tuple[str, ...]] = {
+    "purchase_orders": ORDER_COLUMNS,
+    "order_items": ("order_id", "order_item_id", "product_id", "price", "freight_value"),
+    "order_payments": ("order_id", "payment_sequential", "payment_value"),
+}
+#: Most hashes of repeated rows that are sent to every task, some 16 MB.
+MOST_REPEATED = 1_000_000
+
 ROLLUP_KEYS: dict[str, tuple[str, ...]] = {
     "daily": ("date",),
     "monthly": ("month",),
@@ -84,7 +94,8 @@ def fact_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _write_months(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+    writer.partitionBy(PART).parquet(path)
 
 
 def _months(df: DataFrame | None) -> set:
@@ -113,7 +124,7 @@ def _new_rows(spark: SparkSession, root: str, table: str, batch_id: int, by: str
 def _file(spark: SparkSession, root: str, batch_id: int, table: str, rows: DataFrame) -> set:
     """Write a batch's ``rows`` under their months; returns the months that got new rows."""
     path = f"{root}/raw/{table}/batch={batch_id}"
-    rows.write.mode("overwrite").partitionBy(PART).parquet(path)
+    rows.write.mode("overwrite").option("compression", "zstd").partitionBy(PART).parquet(path)
     months = _months(_read_parquet(spark, path))
     return _months(_new_rows(spark, root, table, batch_id, PART, months)) if months else months
 
@@ -141,6 +152,20 @@ def _file_linked(spark: SparkSession, root: str, batch_id: int, table: str, inco
     return _file(spark, root, batch_id, table, rows.join(index, "order_id", "left"))
 
 
+def _drop_few_repeats(df: DataFrame) -> DataFrame:
+    """One row of each group of equal rows of ``df``.
+
+    Few raw rows come again, so only those whose hash occurs twice are shuffled whole.
+    """
+    marked = df.withColumn("_mark", F.xxhash64(*df.columns))
+    again = cut_lineage(marked.groupBy("_mark").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_mark"))
+    if again.count() > MOST_REPEATED:
+        return df.distinct()
+    again = F.broadcast(again)
+    repeated = marked.join(again, "_mark", "left_semi").distinct()
+    return marked.join(again, "_mark", "left_anti").unionByName(repeated).drop("_mark")
+
+
 def merge_batch(
     spark: SparkSession,
     root: str,
@@ -170,11 +195,12 @@ def merge_batch(
     orders_raw = _read_parquet(spark, f"{root}/raw/purchase_orders")
     if orders_raw is not None:
         known = orders_raw.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.collect_set(PART).alias("_months"))
-        index = known.select("order_id", F.explode("_months").alias(PART))
+        index = known.select("order_id", F.explode("_months").alias(PART)).persist()
     else:
         index = spark.createDataFrame([], f"order_id string, {PART} date")
     for table in ("order_items", "order_payments"):
         affected |= _file_linked(spark, root, batch_id, table, batch.get(table), index)
+    index.unpersist()
 
     dims = {}
     for table in DIMENSIONS:
@@ -215,7 +241,8 @@ def merge_batch(
         hot_keys = {}
     if not hot_keys:
         hot_keys.update(find_hot_keys(scoped))
-    fresh = build_master(scoped, hot_keys=hot_keys).withColumn(PART, month_start("date"))
+    once = scoped | {t: _drop_few_repeats(scoped[t].select(*columns)) for t, columns in FACT_COLUMNS.items()}
+    fresh = build_master(once, hot_keys=hot_keys, repeats=False).withColumn(PART, month_start("date"))
     _write_months(fresh, f"{root}/fact")
     written = spark.read.parquet(f"{root}/fact").where(F.col(PART).isin(months))
     for name, partial in rollup_partials(written).items():

@@ -57,3 +57,10 @@ def test_tables_without_repeats_are_not_searched_for_them(spark):
     assert _same(once, searched)
     steps = [df._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") for df in (once, searched)]
     assert steps == [1, 4]  # payments per order, and a search in each of three tables
+
+
+@pytest.mark.parametrize("most", [0, 10])
+def test_few_repeats_are_dropped_exactly(spark, monkeypatch, most):
+    monkeypatch.setattr(fact_store, "MOST_REPEATED", most)
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), (None, 1), (None, 1), ("b", None)], "k string, v int")
+    assert _same(fact_store._drop_few_repeats(rows), rows.distinct())
