@@ -11,16 +11,18 @@ Layout under ``root`` (all partitioned by purchase month, ``fact_month``):
 - ``rollups/<name>/fact_month=<m>``: per-month partial roll-ups (daily,
   monthly and weekday-by-hour revenue with row counts).
 
-- ``merged``: the ids of the batches whose merge has ended.
+- ``begun`` and ``merged``: the ids of the batches whose merge has begun, and has ended.
 
 ``merge_batch`` writes the batch's raw rows under its batch id, files each
 incoming or waiting item and payment under its order's month (or lets it wait on),
 and collects the months the batch can change: months that got orders, items or
 payments which no merged batch had brought before, and months of orders reached
-through new customer or product rows. Only those months are recomputed, from the raw rows of
-those months (partition pruning keeps the reads to them), and replaced with
+through new customer or product rows. Only those months are replaced, with
 dynamic partition overwrite; their roll-up partitions are rebuilt from the new
-fact rows. Every step is a deterministic function of the raw rows of batches
+fact rows. In these months only orders that the batch has rows of are recomputed, and the fact
+rows of all others are kept. The months are recomputed whole, from all their raw rows, if
+customers, products or translations came too, if a merge was stopped or is repeated,
+or if very many orders came in parts. Every step is a deterministic function of the raw rows of batches
 up to the current one, so replaying a batch after a stop, or applying the same
 batch twice, leaves the same tables. Rows arriving late only touch their month.
 
@@ -52,7 +54,7 @@ FACT_COLUMNS: dict[str, tuple[str, ...]] = {
     "order_items": ("order_id", "order_item_id", "product_id", "price", "freight_value"),
     "order_payments": ("order_id", "payment_sequential", "payment_value"),
 }
-#: Most hashes of repeated rows that are sent to every task, some 16 MB.
+#: Most hashes of repeated rows, or of orders that came in parts, that are sent to every task, some 16 MB.
 MOST_REPEATED = 1_000_000
 
 ROLLUP_KEYS: dict[str, tuple[str, ...]] = {
@@ -75,13 +77,31 @@ def _empty(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame([], ", ".join(f"`{c}` {t}" for c, t in TABLE_SCHEMAS[table]))
 
 
-def _raw(spark: SparkSession, root: str, table: str, months: list | None = None) -> DataFrame | None:
-    """Raw rows of ``table`` received so far, repeats included (optionally of ``months`` only)."""
+def _ids(spark: SparkSession, path: str) -> set:
+    df = _read_parquet(spark, path)
+    return {r[0] for r in df.distinct().collect()} if df is not None else set()
+
+
+def _by_order(df: DataFrame, orders: DataFrame, how: str) -> DataFrame:
+    """The rows of ``df`` whose order is (``left_semi``) or isn't (``left_anti``) among the hashes ``orders``."""
+    return df.join(F.broadcast(orders), F.xxhash64("order_id") == F.col("_order"), how)
+
+
+def _raw(
+    spark: SparkSession, root: str, table: str, months: list | None = None, batch_id: int | None = None, late: DataFrame | None = None
+) -> DataFrame | None:
+    """Raw rows of ``table`` received so far, repeats included (optionally of ``months`` only).
+
+    With ``late`` only the rows of batch ``batch_id``, and earlier rows of those orders.
+    """
     df = _read_parquet(spark, f"{root}/raw/{table}")
     if df is None:
         return None
     if months is not None and PART in df.columns:
         df = df.where(F.col(PART).isin(months))
+    if late is not None:
+        now = F.col("batch") == batch_id
+        df = df.where(now).unionByName(_by_order(df.where(~now), late, "left_semi"))
     return conform(df.drop("batch", PART), table)
 
 
@@ -110,8 +130,7 @@ def _new_rows(spark: SparkSession, root: str, table: str, batch_id: int, by: str
     df = _read_parquet(spark, f"{root}/raw/{table}")
     if df is None:
         return None
-    merged = _read_parquet(spark, f"{root}/merged")
-    ended = {r[0] for r in merged.distinct().collect()} - {batch_id} if merged is not None else set()
+    ended = _ids(spark, f"{root}/merged") - {batch_id}
     begun = {r[0] for r in df.select("batch").distinct().collect()}
     if months is not None:
         df = df.where(F.col(PART).isin(months))
@@ -152,6 +171,23 @@ def _file_linked(spark: SparkSession, root: str, batch_id: int, table: str, inco
     return _file(spark, root, batch_id, table, rows.join(index, "order_id", "left"))
 
 
+def _late_orders(spark: SparkSession, root: str, batch_id: int, months: list) -> DataFrame | None:
+    """Hashes of the orders that came before and of which this batch has rows too; None if very many.
+
+    Items and payments wait for their order, so an order came before if its own row did.
+    """
+    parts = []
+    for table in FACT_COLUMNS:
+        df = _read_parquet(spark, f"{root}/raw/{table}")
+        if df is not None:
+            before = F.col("batch") != batch_id
+            rows = df.where(F.col(PART).isin(months) & (~before | F.lit(table == "purchase_orders")))
+            parts.append(rows.select(F.xxhash64("order_id").alias("_order"), before.alias("_before")))
+    orders = reduce(DataFrame.unionByName, parts).groupBy("_order").agg(F.bool_or("_before").alias("_old"), F.bool_and("_before").alias("_only"))
+    late = cut_lineage(orders.where("_old AND NOT _only").select("_order"))
+    return late if late.count() <= MOST_REPEATED else None
+
+
 def _drop_few_repeats(df: DataFrame) -> DataFrame:
     """One row of each group of equal rows of ``df``.
 
@@ -184,6 +220,9 @@ def merge_batch(
     static = dict(static or {})
     batch = {t: conform(df, t) for t, df in batch.items()}
     affected: set = set()
+    begun = _ids(spark, f"{root}/begun")
+    current = batch_id not in begun and begun == _ids(spark, f"{root}/merged")  # the fact table holds all earlier rows, and no others
+    _note(spark, f"{root}/begun", batch_id)
 
     if "purchase_orders" in batch:
         dated = batch["purchase_orders"].withColumn(PART, month_start(F.to_date("order_purchase_timestamp")))
@@ -230,11 +269,13 @@ def merge_batch(
 
     months = sorted(affected)
     if not months:
-        _end_merge(spark, root, batch_id)
+        _note(spark, f"{root}/merged", batch_id)
         return []
+    facts = _read_parquet(spark, f"{root}/fact") if current and not set(DIMENSIONS) & set(batch) else None
+    late = _late_orders(spark, root, batch_id, months) if facts is not None else None
     scoped = dict(dims)
     for table in ("purchase_orders", "order_items", "order_payments"):
-        found = _raw(spark, root, table, months)
+        found = _raw(spark, root, table, months, batch_id, late)
         scoped[table] = found if found is not None else _empty(spark, table)
     scoped["purchase_orders"] = scoped["purchase_orders"].where(F.col("order_status") == DELIVERED)
     if hot_keys is None:
@@ -243,17 +284,20 @@ def merge_batch(
         hot_keys.update(find_hot_keys(scoped))
     once = scoped | {t: _drop_few_repeats(scoped[t].select(*columns)) for t, columns in FACT_COLUMNS.items()}
     fresh = build_master(once, hot_keys=hot_keys, repeats=False).withColumn(PART, month_start("date"))
+    if late is not None:
+        fresh = fresh.unionByName(_by_order(facts.where(F.col(PART).isin(months)), late, "left_anti"))
     _write_months(fresh, f"{root}/fact")
-    written = spark.read.parquet(f"{root}/fact").where(F.col(PART).isin(months))
-    for name, partial in rollup_partials(written).items():
-        _write_months(partial, f"{root}/rollups/{name}")
-    _end_merge(spark, root, batch_id)
+    written = _read_parquet(spark, f"{root}/fact")
+    if written is not None:  # no order may be delivered and paid yet
+        for name, partial in rollup_partials(written.where(F.col(PART).isin(months))).items():
+            _write_months(partial, f"{root}/rollups/{name}")
+    _note(spark, f"{root}/merged", batch_id)
     return months
 
 
-def _end_merge(spark: SparkSession, root: str, batch_id: int) -> None:
-    ended = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"))
-    ended.coalesce(1).write.mode("append").parquet(f"{root}/merged")
+def _note(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Add a batch's id to the list at ``path``."""
+    spark.range(1).select(F.lit(batch_id).cast("long").alias("batch")).coalesce(1).write.mode("append").parquet(path)
 
 
 def rollup_partials(fact: DataFrame) -> dict[str, DataFrame]:

@@ -36,6 +36,26 @@ def test_late_rows_rebuild_their_month(spark, tmp_path):
     assert _same(fact_store.fact_table(spark, root), facts.build_master(tables))
 
 
+def test_only_orders_with_new_rows_are_recomputed(spark, tmp_path, monkeypatch):
+    """First comes a cancelled order, which makes no facts; o5 and a payment of o1 come last."""
+    tables, root = seven_orders(spark), str(tmp_path)
+    static = {t: tables.pop(t) for t in fact_store.DIMENSIONS}
+    cancelled, o5 = F.col("order_id") == "o4", F.col("order_id") == "o5"
+    last = {t: o5 for t in tables} | {"order_payments": F.expr("order_id = 'o1' AND payment_sequential = 2")}
+    built, build = [], fact_store.build_master
+
+    def spy(scoped, **kwargs):
+        built.append({r[0] for r in scoped["purchase_orders"].select("order_id").collect()})
+        return build(scoped, **kwargs)
+
+    monkeypatch.setattr(fact_store, "build_master", spy)
+    fact_store.merge_batch(spark, root, 0, {t: df.where(cancelled) for t, df in tables.items()}, static)
+    fact_store.merge_batch(spark, root, 1, {t: df.where(~cancelled & ~last[t]) for t, df in tables.items()}, static)
+    assert fact_store.merge_batch(spark, root, 2, {t: df.where(last[t]) for t, df in tables.items()}, static) == [NOV]
+    assert built[2] == {"o1", "o5"}
+    assert _same(fact_store.fact_table(spark, root), facts.build_master(tables | static))
+
+
 def test_a_stopped_merge_counts_as_not_seen(spark, tmp_path, monkeypatch):
     """The rows of a merge that died come again under another id."""
     tables, root = seven_orders(spark), str(tmp_path)
