@@ -47,6 +47,16 @@ def test_packed_numbers_read_back():
         assert len(control) == -(-n // 4)
 
 
+def test_rows_packed_together_equal_rows_packed_alone():
+    """Also rows without values, first, last and in between."""
+    counts = np.array([0, 1, 5, 0, 0, 4, 3, 0])
+    values = np.array([7, 0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7, 1, 2, 300], np.uint32)
+    control, data = token_files.pack_rows(values, counts)
+    rows = np.split(values, np.cumsum(counts)[:-1])
+    assert list(zip(control.to_pylist(), data.to_pylist(), strict=True)) == [token_files.pack(row) for row in rows]
+    assert token_files.unpack_rows(control, data, counts).tolist() == values.tolist()
+
+
 def test_token_file_holds_all_documents_in_id_order(spark, library, tmp_path):
     ids = [5, 3, 9, None, 1, 3, 0, 12, 11, 10, 4]
     token_files.write_tokens(documents(spark, TEXTS, ids), str(tmp_path / "t"), FILE, end_id=0)
